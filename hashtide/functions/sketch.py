@@ -36,4 +36,4 @@ def fm_rank(h: Column | str) -> Column:
 
 def fm_estimate(max_rank: Column | str) -> Column:
     """``2 ** max_rank`` as BIGINT (a rank can be 32, so shift a 64-bit one)."""
-    return F.shiftleft(F.lit(1).cast("bigint"), _col(max_rank))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _col(max_rank))

@@ -26,6 +26,8 @@ MISSING_TEXT = "missing_text"
 NON_STRING_TEXT = "non_string_text"
 ACCEPTED = "accepted"
 REASONS = (MALFORMED_JSON, MISSING_TEXT, NON_STRING_TEXT)
+# White space JSON allows around a value: space, tab, LF, CR.
+JSON_WHITESPACE = " \t\n\r"
 
 # Keep the last value of a repeated JSON key, as common JSON readers do.
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -36,9 +38,8 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
 
 
-def _vget(v: Column, path: str, type_name: str | None = None) -> Column:
-    if type_name is None:
-        return F.try_variant_get(v, path)
+def _vget(v: Column, path: str, type_name: str = "variant") -> Column:
+    """The value at ``path`` cast to ``type_name`` (a VARIANT by default); null if absent."""
     return F.try_variant_get(v, path, type_name)
 
 
@@ -49,7 +50,7 @@ def _json_type(v: Column) -> Column:
 def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_doc`` (parsed VARIANT) and ``status`` (``accepted`` or a reject reason)."""
     allow_duplicate_keys(df.sparkSession)
-    trimmed = F.trim(F.col(value_col), " \t\n\r")
+    trimmed = F.trim(F.col(value_col), F.lit(JSON_WHITESPACE))
     doc = F.try_parse_json(trimmed)
     # The parser stops after the first complete value; a well-formed single object must
     # also end where the trimmed line ends.

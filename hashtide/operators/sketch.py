@@ -7,8 +7,8 @@ token do not change it, and neither does row order.
 The running estimate ("since the start") is a prefix maximum along time. Ranks take only 33
 values, so instead of ordering all windows in one task we compute, with one small global
 aggregate, the first window at which each rank level 0..32 is reached. That 33-element
-array is a scalar subquery; each window's running rank is then the highest level reached at
-or before it, evaluated row by row, fully in parallel.
+array is a scalar subquery, computed once; each window's running rank is then the highest
+level reached at or before it, evaluated row by row, fully in parallel.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def running_max_rank(df: DataFrame, order_col: str, rank_col: str, out_col: str)
     first_reach = df.agg(
         F.array(*[F.min(F.when(F.col(rank_col) >= level, order)) for level in range(ZERO_HASH_RANK + 1)])
     ).scalar()
-    reached = F.filter(first_reach, lambda first: first <= order)
-    return df.withColumn(out_col, (F.size(reached) - 1).cast("int"))
+    levels = [F.when(F.element_at(first_reach, level + 1) <= order, F.lit(level)) for level in range(ZERO_HASH_RANK + 1)]
+    return df.withColumn(out_col, F.greatest(*levels).cast("int"))
 
 
 def fm_per_group(df: DataFrame, group_cols: list[str], token_col: str, rank_name: str = "_max_rank") -> DataFrame:
