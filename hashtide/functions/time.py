@@ -38,3 +38,15 @@ def bucket_end(ts: Column | str, seconds: int) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds as DOUBLE, at microsecond precision."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
+
+
+# Posts arriving more than this long after (or before) their event time are not counted
+# by the continuous event-time report.
+LATENESS_SECONDS = 600
+
+
+def within_lateness(received: Column | str, ts: Column | str, seconds: int = LATENESS_SECONDS) -> Column:
+    """True when arrival and event time are at most ``seconds`` apart, either way."""
+    delay = F.unix_micros(_col(received)) - F.unix_micros(_col(ts))
+    bound = F.lit(seconds * MICROS_PER_SECOND).cast("bigint")
+    return (delay <= bound) & (delay >= -bound)

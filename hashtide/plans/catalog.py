@@ -42,6 +42,7 @@ REPORTS: dict[str, Report] = {
     "trending_hashtags_by_language": post_reports.trending_hashtags_by_language,
     "trending_words_by_language": post_reports.trending_words_by_language,
     "trending_hashtags_in_box": post_reports.trending_hashtags_in_box,
+    "stream_trending_hashtags_late": post_reports.stream_trending_hashtags_late,
     "hashtag_report_event_time": post_reports.hashtag_report_event_time,
     "hourly_top_hashtags": post_reports.hourly_top_hashtags,
     "language_volume": post_reports.language_volume,

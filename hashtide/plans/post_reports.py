@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashtide.functions.text import HASH_MARK, is_hashtag, line_array, token_array
-from hashtide.functions.time import bucket_start, event_time, seconds_between
+from hashtide.functions.time import bucket_start, event_time, seconds_between, within_lateness
 from hashtide.operators import filters, ranking, sketch, tokens, windows
 from hashtide.sources import tables
 
@@ -98,6 +98,14 @@ def trending_words_by_language(spark: SparkSession, table_dir: str) -> DataFrame
     return out.select("lang", "window_start", "window_end", "word", "word_count", "rank")
 
 
+def stream_trending_hashtags_late(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Event-time top-10 hashtags counting only posts that arrived within 10 minutes of their
+    event time; the final state of the continuous report
+    (:func:`hashtide.streaming.jobs.start_late_trending`)."""
+    posts = with_event_time(tables.posts(spark, table_dir))
+    return trending_hashtags_of(posts.filter(within_lateness("received_at", TS)).drop(TS))
+
+
 def trending_hashtags_in_box(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sliding top-10 hashtags of the posts the default subscription selects."""
     return trending_hashtags_of(filters.feed_filter_select(tables.posts(spark, table_dir)))
