@@ -32,3 +32,67 @@ def running_history(df: DataFrame, ts_col: str, key_col: str, key_name: str, ste
     steps = step_counts(df, ts_col, key_col, key_name, step_s)
     along = Window.partitionBy(key_name).orderBy("step_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return steps.withColumn("total", F.sum("step_count").over(along))
+
+
+def top_since_start(
+    history: DataFrame,
+    key_name: str,
+    first_step,
+    last_step,
+    k: int = 10,
+    step_s: int = STEP_SECONDS,
+) -> DataFrame:
+    """Top-k keys by running total after every step, steps without new rows included.
+
+    ``history`` is :func:`running_history` output. The value of a key at step ``s`` is the
+    total of its latest history row at or before ``s``. Exact, without a steps x keys grid:
+
+    1. Totals only grow, so at every step ``s`` the k-th best total is at least ``floor(s)``:
+       the running maximum, over steps ``u <= s``, of the k-th best total among the keys
+       updated at ``u``.
+    2. A history row can place in the top k only while it is its key's latest row and its
+       total is at least the floor. It is expanded over those steps only: from its own step
+       until the key's next update, or until the floor first exceeds its total (an as-of
+       lookup), whichever comes first.
+    3. The candidates of each step are ranked with the per-group top-k.
+
+    Only per-step summaries (one row per step) pass through ordered windows; the rows
+    themselves stay partitioned by key.
+    """
+    from hashtide.operators.ranking import top_k_per_group
+
+    step = F.expr(f"INTERVAL {step_s} SECONDS")
+    along = Window.partitionBy(key_name).orderBy("step_end")
+    rows = history.select("step_end", key_name, "total").withColumn("_next", F.lead("step_end").over(along))
+
+    kth = (
+        top_k_per_group(rows, ["step_end"], "total", key_name, k, "_r")
+        .filter(F.col("_r") == k)
+        .select("step_end", F.col("total").alias("_kth"))
+    )
+    spark = history.sparkSession
+    steps = spark.range(1).select(F.explode(F.sequence(first_step, last_step, step)).alias("step_end"))
+    # One row per step: the running floor.
+    in_time = Window.orderBy("step_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    floors = (
+        steps.join(kth, "step_end", "left")
+        .withColumn("_floor", F.max(F.coalesce("_kth", F.lit(0))).over(in_time))
+        .select("step_end", "_floor")
+    )
+    candidates = rows.join(floors, "step_end").filter(F.col("total") >= F.col("_floor")).drop("_floor")
+
+    # As-of lookup: the first step whose floor exceeds a candidate's total. Floor levels sort
+    # before candidates of equal value, so the next level found is strictly greater.
+    levels = floors.groupBy(F.col("_floor").alias("_value")).agg(F.min("step_end").alias("_level_step"))
+    merged = levels.withColumn("_kind", F.lit(0)).unionByName(
+        candidates.withColumn("_value", F.col("total")).withColumn("_kind", F.lit(1)), allowMissingColumns=True
+    )
+    following = Window.orderBy("_value", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    cut = merged.withColumn("_cut", F.first("_level_step", ignorenulls=True).over(following)).filter(F.col("_kind") == 1)
+
+    # Steps covered by a candidate: [step_end, min(next update, cut, last_step + one step)).
+    end = F.least(F.col("_next"), F.col("_cut"), last_step + step)
+    expanded = cut.select(
+        F.explode(F.sequence(F.col("step_end"), end - step, step)).alias("step_end"), key_name, "total"
+    )
+    return top_k_per_group(expanded, ["step_end"], "total", key_name, k)

@@ -33,6 +33,7 @@ REPORTS: dict[str, Report] = {
     "running_hashtag_totals": socket_reports.running_hashtag_totals,
     "running_word_totals": socket_reports.running_word_totals,
     "running_hashtag_history": socket_reports.running_hashtag_history,
+    "top_hashtags_since_start": socket_reports.top_hashtags_since_start,
     # stored posts, by event time
     "split_lines": post_reports.split_lines,
     "top_hashtags_overall": post_reports.top_hashtags_overall,

@@ -216,3 +216,20 @@ def running_hashtag_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per 10 s step and hashtag of that step: its count in the step and its total so far."""
     h = line_hashtags(tables.socket_lines(spark, table_dir))
     return running.running_history(h, TIME, "token", "hashtag")
+
+
+def top_hashtags_since_start(spark: SparkSession, table_dir: str, k: int = ranking.TOP_K) -> DataFrame:
+    """After every 10 s step, the ten hashtags with the highest totals since the start.
+
+    Steps run from the first to the last step that holds a line, including steps without
+    new hashtags.
+    """
+    from hashtide.functions.time import bucket_end
+
+    lines = tables.socket_lines(spark, table_dir)
+    history = running.running_history(line_hashtags(lines), TIME, "token", "hashtag")
+    step_ends = lines.select(bucket_end(TIME, running.STEP_SECONDS).alias("s"))
+    first_step = step_ends.agg(F.min("s")).scalar()
+    last_step = step_ends.agg(F.max("s")).scalar()
+    top = running.top_since_start(history, "hashtag", first_step, last_step, k)
+    return top.select("step_end", "hashtag", "total", "rank")
