@@ -22,6 +22,7 @@ REPORTS: dict[str, Report] = {
     "trending_words": socket_reports.trending_words,
     "trending_hashtags": socket_reports.trending_hashtags,
     "hashtag_report": socket_reports.hashtag_report,
+    "console_window_report": socket_reports.console_window_report,
     "fm_ranks": socket_reports.fm_ranks,
     "fm_window_estimates": socket_reports.fm_window_estimates,
     "fm_running_estimates": socket_reports.fm_running_estimates,

@@ -233,3 +233,14 @@ def top_hashtags_since_start(spark: SparkSession, table_dir: str, k: int = ranki
     last_step = step_ends.agg(F.max("s")).scalar()
     top = running.top_since_start(history, "hashtag", first_step, last_step, k)
     return top.select("step_end", "hashtag", "total", "rank")
+
+
+def console_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The printed report of the sliding top-10 hashtags: ``window_end, line_no, line``.
+
+    Lines 1-3 of a window are its time header, title and column header; the ranked rows
+    follow. :func:`hashtide.sources.console.print_report` prints them in order.
+    """
+    from hashtide.sources.console import report_lines
+
+    return report_lines(trending_hashtags(spark, table_dir), "hashtag", "hashtag_count", "Top 10 Hashtags")
