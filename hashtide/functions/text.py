@@ -39,6 +39,17 @@ def line_array(text: Column | str) -> Column:
     return F.split(stripped, LINE_BREAK_PATTERN, -1)
 
 
+# Token boundaries of a whole post: a line break (CRLF as one) or a space. Splitting at
+# these gives exactly the tokens of each line, line after line.
+POST_TOKEN_BOUNDARY = r"\r\n|[\r\n ]"
+
+
+def post_token_array(text: Column | str) -> Column:
+    """Tokens of every line of ``text``, in order, in one split (null for null text)."""
+    stripped = F.regexp_replace(_col(text), TRAILING_CR_PATTERN, "")
+    return F.split(stripped, POST_TOKEN_BOUNDARY, -1)
+
+
 def token_array(text: Column | str) -> Column:
     """Array of the space-separated tokens of ``text``, empty tokens kept (null for null)."""
     return F.split(_col(text), TOKEN_SEPARATOR, -1)

@@ -7,8 +7,8 @@ token do not change it, and neither does row order.
 The running estimate ("since the start") is a prefix maximum along time. Ranks take only 33
 values, so instead of ordering all windows in one task we compute, with one small global
 aggregate, the first window at which each rank level 0..32 is reached. That 33-element
-array is a scalar subquery, computed once; each window's running rank is then the highest
-level reached at or before it, evaluated row by row, fully in parallel.
+array is a single-row aggregate, broadcast to every task; each window's running rank is then
+the highest level reached at or before it, evaluated row by row, fully in parallel.
 """
 
 from __future__ import annotations
@@ -41,14 +41,18 @@ def max_rank(token_col: str) -> Column:
 def running_max_rank(df: DataFrame, order_col: str, rank_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the maximum of ``rank_col`` over all rows with ``order_col`` <= this row's.
 
-    Distributed prefix maximum for a value bounded to 0..32 (see the module docstring).
+    Distributed prefix maximum for a value bounded to 0..32 (see the module docstring). The
+    33 first-reach points form a one-row aggregate that is broadcast to every partition.
     """
     order = F.col(order_col)
     first_reach = df.agg(
-        F.array(*[F.min(F.when(F.col(rank_col) >= level, order)) for level in range(ZERO_HASH_RANK + 1)])
-    ).scalar()
-    levels = [F.when(F.element_at(first_reach, level + 1) <= order, F.lit(level)) for level in range(ZERO_HASH_RANK + 1)]
-    return df.withColumn(out_col, F.greatest(*levels).cast("int"))
+        F.array(*[F.min(F.when(F.col(rank_col) >= level, order)) for level in range(ZERO_HASH_RANK + 1)]).alias("_first_reach")
+    )
+    levels = [
+        F.when(F.element_at("_first_reach", level + 1) <= order, F.lit(level)) for level in range(ZERO_HASH_RANK + 1)
+    ]
+    attached = df.crossJoin(F.broadcast(first_reach))
+    return attached.withColumn(out_col, F.greatest(*levels).cast("int")).drop("_first_reach")
 
 
 def fm_per_group(df: DataFrame, group_cols: list[str], token_col: str, rank_name: str = "_max_rank") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashtide.functions.text import HASH_MARK, is_hashtag, line_array, token_array
+from hashtide.functions.text import HASH_MARK, is_hashtag, line_array, post_token_array, token_array
 
 
 def split_lines(
@@ -59,5 +59,4 @@ def post_tokens(
     token_col: str = "token",
 ) -> DataFrame:
     """Lines then tokens of a post text, as a socket receiver would see them."""
-    tokens = F.flatten(F.transform(line_array(text_col), lambda line: token_array(line)))
-    return df.select(*list(keep), F.explode(tokens).alias(token_col))
+    return df.select(*list(keep), F.explode(post_token_array(text_col)).alias(token_col))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashtide.functions.text import HASH_MARK, is_hashtag, line_array, token_array
+from hashtide.functions.text import HASH_MARK, is_hashtag, post_token_array
 from hashtide.functions.time import bucket_start, event_time, seconds_between, within_lateness
 from hashtide.operators import filters, ranking, sketch, tokens, windows
 from hashtide.sources import tables
@@ -141,7 +141,7 @@ def hourly_top_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
 def language_volume(spark: SparkSession, table_dir: str) -> DataFrame:
     """Post rows, tokens and hashtag occurrences per event-time minute and language."""
     posts = with_event_time(tables.posts(spark, table_dir))
-    toks = F.flatten(F.transform(line_array("text"), lambda line: token_array(line)))
+    toks = post_token_array("text")
     measured = posts.select(
         TS,
         "lang",

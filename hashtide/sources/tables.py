@@ -16,13 +16,38 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
+# Near-unique column of each table, used to spread rows of a narrowly split input.
+SPREAD_KEYS = {
+    "posts": "post_id",
+    "feed_lines": "line_id",
+    "socket_lines": "arrived_at",
+    "kafka_messages": "msg_offset",
+}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-repartition ``df`` over all cores when its scan has fewer splits than cores.
+
+    Texts explode into many tokens per row, so a table stored as one or two large Parquet
+    row groups would otherwise tokenize in one or two tasks. Moving the raw rows once is
+    cheap next to that. A widely split input (the normal case on a cluster) is returned
+    unchanged. Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read a landed table with its declared column order."""
+    """Read a landed table with its declared column order, spread over the cores."""
     df = spark.read.parquet(table_path(table_dir, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return df
-    return df.select(*[f.name for f in schema.fields])
+    df = df.select(*[f.name for f in schema.fields])
+    key = SPREAD_KEYS.get(name)
+    return spread(df, key) if key else df
 
 
 def posts(spark: SparkSession, table_dir: str) -> DataFrame:
