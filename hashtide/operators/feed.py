@@ -48,23 +48,30 @@ def _json_type(v: Column) -> Column:
 
 
 def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_doc`` (parsed VARIANT) and ``status`` (``accepted`` or a reject reason)."""
+    """Add ``_doc`` (parsed VARIANT) and ``status`` (``accepted`` or a reject reason).
+
+    The line is parsed exactly once: the VARIANT is produced by a one-element generator, so
+    the optimizer cannot copy the parse into every filter and field read that uses it.
+    Field reads from a VARIANT are cheap binary lookups.
+    """
     allow_duplicate_keys(df.sparkSession)
     trimmed = F.trim(F.col(value_col), F.lit(JSON_WHITESPACE))
-    doc = F.try_parse_json(trimmed)
     # The parser stops after the first complete value; a well-formed single object must
-    # also end where the trimmed line ends.
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = df.withColumn("_doc", doc)
-    text_value = _vget(F.col("_doc"), "$.text")
+    # also start and end where the trimmed line does.
+    shape = F.when(trimmed.startswith("{"), F.when(trimmed.endswith("}"), F.lit("object")).otherwise(F.lit("cut")))
+    parsed = df.select(
+        *df.columns,
+        F.inline(F.array(F.struct(F.try_parse_json(trimmed).alias("_doc"), shape.alias("_shape")))),
+    )
+    doc = F.col("_doc")
+    text_value = _vget(doc, "$.text")
     status = (
-        F.when(F.col("_doc").isNull(), F.lit(MALFORMED_JSON))
-        .when(~F.col("_whole"), F.when(trimmed.startswith("{"), F.lit(MALFORMED_JSON)).otherwise(F.lit(MISSING_TEXT)))
-        .when(text_value.isNull(), F.lit(MISSING_TEXT))
+        F.when(doc.isNull() | (F.col("_shape") == "cut"), F.lit(MALFORMED_JSON))
+        .when(F.col("_shape").isNull() | text_value.isNull(), F.lit(MISSING_TEXT))
         .when(_json_type(text_value) == "STRING", F.lit(ACCEPTED))
         .otherwise(F.lit(NON_STRING_TEXT))
     )
-    return parsed.withColumn("_whole", whole_object).withColumn("status", status).drop("_whole")
+    return parsed.withColumn("status", status).drop("_shape")
 
 
 def extract_text(lines: DataFrame) -> DataFrame:
