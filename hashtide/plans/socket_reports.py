@@ -131,10 +131,7 @@ def distinct_hashtags_per_window(spark: SparkSession, table_dir: str) -> DataFra
 def approx_distinct_hashtags_per_window(spark: SparkSession, table_dir: str, rsd: float = sketch.APPROX_RSD) -> DataFrame:
     """HyperLogLog++ distinct hashtags per window: fixed-size state per window, mergeable."""
     h = line_hashtags(tables.socket_lines(spark, table_dir))
-    agg = h.groupBy(windows.sliding_window(TIME).alias("_w")).agg(
-        F.approx_count_distinct("token", rsd).cast("bigint").alias("approx_distinct")
-    )
-    return agg.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "approx_distinct")
+    return windows.windowed_agg(h, TIME, [], [F.approx_count_distinct("token", rsd).cast("bigint").alias("approx_distinct")])
 
 
 def fm_vs_exact_per_window(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -190,13 +187,17 @@ def window_volumes(spark: SparkSession, table_dir: str) -> DataFrame:
         F.size(F.filter(toks, lambda t: is_hashtag(t, HASH_MARK))).alias("n_hashtags"),
         F.size(F.filter(toks, lambda t: t == F.lit(""))).alias("n_empty"),
     )
-    agg = measured.groupBy(windows.sliding_window(TIME).alias("_w")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("n_tokens").cast("bigint").alias("tokens"),
-        F.sum("n_hashtags").cast("bigint").alias("hashtags"),
-        F.sum("n_empty").cast("bigint").alias("empty_tokens"),
+    return windows.windowed_agg(
+        measured,
+        TIME,
+        [],
+        [
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("n_tokens").cast("bigint").alias("tokens"),
+            F.sum("n_hashtags").cast("bigint").alias("hashtags"),
+            F.sum("n_empty").cast("bigint").alias("empty_tokens"),
+        ],
     )
-    return agg.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "lines", "tokens", "hashtags", "empty_tokens")
 
 
 # -- running totals -------------------------------------------------------------------------
