@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hashtide.functions.text import HASH_MARK, is_hashtag, post_token_array
 from hashtide.functions.time import bucket_start, event_time, seconds_between, within_lateness
 from hashtide.operators import filters, ranking, sketch, tokens, windows
+from hashtide.session import materialize
 from hashtide.sources import tables
 
 TS = "ts"
@@ -114,7 +115,7 @@ def trending_hashtags_in_box(spark: SparkSession, table_dir: str) -> DataFrame:
 def hashtag_report_event_time(spark: SparkSession, table_dir: str) -> DataFrame:
     """Event-time top-10 hashtags with per-window and running distinct estimates."""
     tagged = post_hashtags(with_event_time(tables.posts(spark, table_dir)), [TS])
-    counts = windows.windowed_counts(tagged, TS, "token", "hashtag", "hashtag_count")
+    counts = materialize(windows.windowed_counts(tagged, TS, "token", "hashtag", "hashtag_count"))
     ranks = counts.groupBy("window_end").agg(sketch.max_rank("hashtag").alias("_rank"))
     ranks = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
     estimates = ranks.select(

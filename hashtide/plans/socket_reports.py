@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hashtide.functions.text import HASH_MARK, is_hashtag, token_array
 from hashtide.operators import ranking, running, sketch, tokens, windows
+from hashtide.session import materialize
 from hashtide.sources import tables
 
 TIME = "arrived_at"
@@ -105,7 +106,7 @@ def fm_window_estimates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def fm_running_estimates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Flajolet-Martin estimate of distinct hashtags since the start, after each window."""
-    ranks = _window_ranks(hashtag_window_counts(tables.socket_lines(spark, table_dir)), "hashtag")
+    ranks = materialize(_window_ranks(hashtag_window_counts(tables.socket_lines(spark, table_dir)), "hashtag"))
     running_ranks = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
     return running_ranks.select("window_end", sketch.estimate("_running").alias("fm_running"))
 
@@ -149,7 +150,7 @@ def fm_vs_exact_per_window(spark: SparkSession, table_dir: str) -> DataFrame:
 def fm_distinct_words_window(spark: SparkSession, table_dir: str) -> DataFrame:
     """Flajolet-Martin estimate, exact distinct words and running estimate per window."""
     d = distinct_per_window(word_window_counts(tables.socket_lines(spark, table_dir)), "word", "word_count")
-    d = sketch.running_max_rank(d, "window_end", "_rank", "_running")
+    d = sketch.running_max_rank(materialize(d), "window_end", "_rank", "_running")
     return d.select(
         "window_start",
         "window_end",
@@ -161,7 +162,7 @@ def fm_distinct_words_window(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def hashtag_report_of(lines: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
     """Top-k hashtags per window with the window's and the running estimate on every row."""
-    counts = hashtag_window_counts(lines)
+    counts = materialize(hashtag_window_counts(lines))
     ranks = sketch.running_max_rank(_window_ranks(counts, "hashtag"), "window_end", "_rank", "_running")
     estimates = ranks.select(
         "window_end", sketch.estimate("_rank").alias("fm_window"), sketch.estimate("_running").alias("fm_running")
@@ -228,7 +229,7 @@ def top_hashtags_since_start(spark: SparkSession, table_dir: str, k: int = ranki
     from hashtide.functions.time import bucket_end
 
     lines = tables.socket_lines(spark, table_dir)
-    history = running.running_history(line_hashtags(lines), TIME, "token", "hashtag")
+    history = materialize(running.running_history(line_hashtags(lines), TIME, "token", "hashtag"))
     step_ends = lines.select(bucket_end(TIME, running.STEP_SECONDS).alias("s"))
     first_step = step_ends.agg(F.min("s")).scalar()
     last_step = step_ends.agg(F.max("s")).scalar()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,7 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="hashtide-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root.rstrip("/")
 
 
@@ -46,3 +47,15 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for job ``name`` under the checkpoint root; ``fresh`` adds a unique suffix."""
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{checkpoint_root(spark)}/hashtide/{name}{suffix}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where a report reads one intermediate in several branches (top-k rows, per-window
+    estimates, running summaries): without it the optimizer re-plans each branch from the
+    scan, repeating the token pass. The checkpoint also cuts lineage, so losing an executor
+    later does not recompute from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
