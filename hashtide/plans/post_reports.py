@@ -7,7 +7,7 @@ receiver would), then into tokens. Every row counts, redelivered copies included
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashtide.functions.text import HASH_MARK, is_hashtag, post_token_array
@@ -263,3 +263,40 @@ def posts_to_text_lines(spark: SparkSession, table_dir: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "posts_text_lines")
     files.write_lines(tables.posts(spark, table_dir), "text", out_dir)
     return files.read_lines(spark, out_dir)
+
+
+# -- redeliveries ---------------------------------------------------------------------------
+
+
+def first_deliveries(posts: DataFrame) -> DataFrame:
+    """One row per post id: its earliest delivery (exact copies and later redeliveries dropped).
+
+    A redelivered post repeats every column but ``received_at``, so the earliest row stands
+    for the post. The window partitions by ``post_id``; a group holds one post's deliveries.
+    """
+    order = Window.partitionBy("post_id").orderBy("received_at")
+    return posts.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).drop("_n")
+
+
+def redelivery_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per 10 minutes of arrival: rows, exact copies, redeliveries and posts new in the bucket.
+
+    ``copies`` are rows repeating another row's ``(post_id, received_at)``; ``redeliveries``
+    are deliveries (distinct ``received_at``) of a post that had arrived before; ``new_posts``
+    are posts whose first delivery falls in the bucket.
+    """
+    posts = tables.posts(spark, table_dir).select("post_id", "received_at")
+    deliveries = posts.groupBy("post_id", "received_at").agg(F.count(F.lit(1)).alias("_rows"))
+    first = Window.partitionBy("post_id")
+    marked = deliveries.withColumn("_first", F.col("received_at") == F.min("received_at").over(first))
+    return marked.groupBy(bucket_start("received_at", 600).alias("bucket_start")).agg(
+        F.sum("_rows").cast("bigint").alias("post_rows"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
+        F.count(F.when(~F.col("_first"), 1)).alias("redeliveries"),
+        F.count(F.when(F.col("_first"), 1)).alias("new_posts"),
+    )
+
+
+def trending_hashtags_unique_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Event-time sliding top-10 hashtags counting each post once (its first delivery)."""
+    return trending_hashtags_of(first_deliveries(tables.posts(spark, table_dir)))
