@@ -69,8 +69,9 @@ def micro_batch_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
     return messages.micro_batch_sizes(tables.kafka_messages(spark, table_dir))
 
 
-# The ranking statement run on the registered view of one batch's word counts.
-WORD_RANKING_SQL = "select * from words order by word_count desc, word asc limit 10"
+# The ranking statement run on the registered view of a batch's word counts; ties on the
+# count are broken by the word so the ten rows are always the same.
+WORD_RANKING_SQL = "select * from {view} order by word_count desc, word asc limit 10"
 
 
 def query_word_counts(spark: SparkSession, table_dir: str, view: str = "words") -> DataFrame:
@@ -79,7 +80,7 @@ def query_word_counts(spark: SparkSession, table_dir: str, view: str = "words")
         F.count(F.lit(1)).alias("word_count")
     )
     counts.createOrReplaceTempView(view)
-    return spark.sql(WORD_RANKING_SQL.replace("from words", f"from {view}"))
+    return spark.sql(WORD_RANKING_SQL.format(view=view))
 
 
 def posts_to_messages(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -302,3 +302,11 @@ def start_console_report(
         sinks.print_report(sinks.report_lines(ranked, key, count, title))
 
     return _start(counts.writeStream.outputMode("append").foreachBatch(show), checkpoint, trigger, name)
+
+
+def start_preview(
+    df: DataFrame, checkpoint: str, rows: int = 10, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Print up to ``rows`` records of every micro-batch, in no set order."""
+    writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    return _start(writer, checkpoint, trigger, name)

@@ -67,3 +67,8 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def with_arrival_time(df: DataFrame, col: str = "arrived_at") -> DataFrame:
+    """Stamp rows of a source that carries no time with the micro-batch's processing time."""
+    return df.withColumn(col, F.current_timestamp())

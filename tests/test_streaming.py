@@ -162,3 +162,25 @@ def test_publish_stream_relays_ascii_messages(spark, sf001, scratch):
     run(jobs.start_publish(stream, f"{scratch}/quarantine", f"{scratch}/ckpt", publish, trigger=AVAILABLE_NOW))
     relayed = sinks.read_batches(spark, out).drop("batch_id")
     assert_same_rows(relayed, feed_jobs.publish_feed_messages(spark, sf001).toPandas())
+
+
+def test_preview_and_console_report_run_on_a_stream(spark, sf0001, scratch, capsys):
+    src = f"{scratch}/lines"
+    land(sf0001, "socket_lines", "arrived_at", 2, src)
+    stream = read_table_stream(spark, src, "socket_lines", max_files_per_trigger=1)
+    run(jobs.start_console_report(stream, f"{scratch}/ckpt-report", trigger=AVAILABLE_NOW))
+    printed = capsys.readouterr().out
+    assert "*** Top 10 Hashtags ***" in printed
+    run(jobs.start_preview(read_table_stream(spark, src, "socket_lines"), f"{scratch}/ckpt-preview", trigger=AVAILABLE_NOW))
+
+
+def test_socket_and_kafka_sources_declare_columns(spark):
+    from hashtide.streaming import sources
+
+    raw = spark.createDataFrame(
+        [("feed.posts", 0, 5, None, b"x", None)],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp",
+    )
+    assert sources.kafka_columns(raw).columns == ["topic", "part_no", "msg_offset", "msg_key", "msg_value", "msg_ts"]
+    stamped = sources.with_arrival_time(spark.createDataFrame([("a",)], "value string"))
+    assert stamped.columns == ["value", "arrived_at"] and stamped.first().arrived_at is not None
