@@ -7,6 +7,7 @@ Columns are selected by the declared schema, so scans read only what a query use
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from hashtide.sources.schemas import TABLE_SCHEMAS
@@ -33,8 +34,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     cheap next to that. A widely split input (the normal case on a cluster) is returned
     unchanged. Filters and column pruning still reach the scan below the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 

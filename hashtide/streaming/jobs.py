@@ -13,6 +13,7 @@ the last windows wait for the next rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,46 +74,60 @@ def start_hashtag_report(
 ) -> StreamingQuery:
     """Top-k hashtags per closed window with per-window and running Flajolet-Martin estimates.
 
-    Each batch also writes the closed windows' maximum ranks under ``{out_dir}/_ranks``; the
-    running estimate of a window is the maximum over earlier batches' ranks and this batch's
-    windows ending at or before it. Windows close in time order, so that is exact.
+    Each batch writes, under ``{out_dir}/_running``, one row: the largest rank seen up to and
+    including its windows. The next batch reads only its predecessor's row, so the work per
+    batch does not grow with the stream's age. Windows close in time order, so the running
+    rank of a window is the predecessor's value combined with this batch's windows ending at
+    or before it.
     """
     watermarked = lines.withWatermark("arrived_at", watermark_delay)
     counts = windows.windowed_counts(_line_tokens(watermarked, True), "arrived_at", "token", "hashtag", "hashtag_count")
-    ranks_dir = f"{out_dir.rstrip('/')}/_ranks"
+    running_dir = f"{out_dir.rstrip('/')}/_running"
 
     def report(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            earlier = _previous_running_rank(spark, running_dir, batch_id)
             ranks = batch.groupBy("window_end").agg(sketch.max_rank("hashtag").alias("_rank"))
-            sinks.write_batch_parquet(ranks, ranks_dir, batch_id)
-            earlier = _earlier_max_rank(spark, ranks_dir, batch_id)
-            this = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
-            estimates = this.select(
-                "window_end",
-                sketch.estimate("_rank").alias("fm_window"),
-                sketch.estimate(F.greatest(F.col("_running"), F.lit(earlier))).alias("fm_running"),
+            ranks = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
+            ranks = ranks.withColumn("_running", F.greatest(F.col("_running"), F.lit(earlier))).persist()
+            estimates = ranks.select(
+                "window_end", sketch.estimate("_rank").alias("fm_window"), sketch.estimate("_running").alias("fm_running")
             )
             top = ranking.top_k_per_group(batch, ["window_end"], "hashtag_count", "hashtag", k)
             out = top.join(estimates, "window_end").select(
                 "window_start", "window_end", "hashtag", "hashtag_count", "rank", "fm_window", "fm_running"
             )
             sinks.write_batch_parquet(out, out_dir, batch_id)
+            latest = ranks.agg(F.max("_running").alias("_m")).select(
+                F.coalesce(F.col("_m"), F.lit(earlier)).cast("int").alias("running_rank")
+            )
+            sinks.write_batch_parquet(latest, running_dir, batch_id)
+            ranks.unpersist()
         finally:
             batch.unpersist()
 
     return _start(counts.writeStream.outputMode("append").foreachBatch(report), checkpoint, trigger, name)
 
 
-def _earlier_max_rank(spark, ranks_dir: str, batch_id: int) -> int:
-    """Largest rank written by batches before ``batch_id`` (-1 when none).
+def _previous_running_rank(spark, running_dir: str, batch_id: int) -> int:
+    """Running rank after the batch before ``batch_id`` (-1 before any hashtag).
 
-    The current batch has written its ranks already, so the folder exists.
+    Batch ids run consecutively, so the predecessor's one-row folder is read directly; only
+    when it is missing is the whole folder consulted.
     """
-    prior = sinks.read_batches(spark, ranks_dir).filter(F.col("batch_id") < batch_id)
-    value = prior.agg(F.max("_rank")).first()[0]
-    return -1 if value is None else int(value)
+    if batch_id == 0:
+        return -1
+    try:
+        row = spark.read.parquet(sinks.batch_folder(running_dir, batch_id - 1)).first()
+    except AnalysisException:
+        try:
+            prior = sinks.read_batches(spark, running_dir).filter(F.col("batch_id") < batch_id)
+            row = prior.agg(F.max("running_rank").alias("running_rank")).first()
+        except AnalysisException:
+            return -1
+    return -1 if row is None or row.running_rank is None else int(row.running_rank)
 
 
 def start_running_totals(

@@ -184,3 +184,19 @@ def test_socket_and_kafka_sources_declare_columns(spark):
     assert sources.kafka_columns(raw).columns == ["topic", "part_no", "msg_offset", "msg_key", "msg_value", "msg_ts"]
     stamped = sources.with_arrival_time(spark.createDataFrame([("a",)], "value string"))
     assert stamped.columns == ["value", "arrived_at"] and stamped.first().arrived_at is not None
+
+
+def test_hashtag_report_running_estimate_survives_restart(spark, sf001, scratch):
+    paths = land(sf001, "socket_lines", "arrived_at", 4, f"{scratch}/all")
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for chunk in (paths[:2], paths[2:]):
+        for p in chunk:
+            os.link(p, f"{src}/{os.path.basename(p)}")
+        stream = read_table_stream(spark, src, "socket_lines", max_files_per_trigger=1)
+        run(jobs.start_hashtag_report(stream, out, ckpt, trigger=AVAILABLE_NOW))
+    streamed = sinks.read_batches(spark, out)
+    assert streamed.groupBy("window_end", "hashtag").count().filter("count > 1").count() == 0
+    expected, _ = closed_prefix(socket_reports.hashtag_report(spark, sf001), streamed)
+    assert_same_rows(streamed.drop("batch_id"), expected.toPandas())
