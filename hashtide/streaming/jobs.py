@@ -325,3 +325,66 @@ def start_preview(
     """Print up to ``rows`` records of every micro-batch, in no set order."""
     writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
     return _start(writer, checkpoint, trigger, name)
+
+
+def start_quarantine(
+    lines: DataFrame, quarantine_dir: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Write every rejected feed line with its reason, per micro-batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_parquet(feed.rejected_records(batch), quarantine_dir, batch_id)
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger, name)
+
+
+def start_feed_trending(
+    lines: DataFrame,
+    out_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    k: int = ranking.TOP_K,
+    watermark_delay: str = "0 seconds",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """End to end: feed lines to sliding top-k hashtags of subscribed posts by landing time.
+
+    Two queries over the same source, each with its own checkpoint: the quarantine of rejected
+    lines, and the windowed ranking. Returns ``(ranking, quarantine)``.
+    """
+    posts = feed.subscribed(feed.parse_posts(lines.withWatermark("landed_at", watermark_delay)))
+    tagged = tokens.hashtags(tokens.post_tokens(posts, "text", keep=["landed_at"]))
+    counts = windows.windowed_counts(tagged, "landed_at", "token", "hashtag", "hashtag_count")
+
+    def rank_closed(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["window_end"], "hashtag_count", "hashtag", k), out_dir, batch_id)
+
+    main = _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), f"{checkpoint}/windows", trigger, name)
+    side = start_quarantine(lines, quarantine_dir, f"{checkpoint}/quarantine", trigger, f"{name}_quarantine" if name else None)
+    return main, side
+
+
+def start_feed_batch_top_words(
+    lines: DataFrame,
+    out_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    k: int = ranking.TOP_K,
+    seconds: int = windows.BATCH_SECONDS,
+    watermark_delay: str = "0 seconds",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """End to end on the message path: top-k words per 2 s landing batch of the ASCII posts
+    the relay would publish (newlines stay inside tokens). Returns ``(ranking, quarantine)``."""
+    posts = feed.subscribed(feed.parse_posts(lines.withWatermark("landed_at", watermark_delay)))
+    toks = tokens.tokenize(posts.filter(is_ascii("text")), "text", keep=["landed_at"])
+    counts = windows.tumbling_counts(toks, "landed_at", "token", "word", "word_count", seconds)
+
+    def rank_closed(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["batch_end"], "word_count", "word", k), out_dir, batch_id)
+
+    main = _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), f"{checkpoint}/batches", trigger, name)
+    side = start_quarantine(lines, quarantine_dir, f"{checkpoint}/quarantine", trigger, f"{name}_quarantine" if name else None)
+    return main, side

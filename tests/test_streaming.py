@@ -200,3 +200,21 @@ def test_hashtag_report_running_estimate_survives_restart(spark, sf001, scratch)
     assert streamed.groupBy("window_end", "hashtag").count().filter("count > 1").count() == 0
     expected, _ = closed_prefix(socket_reports.hashtag_report(spark, sf001), streamed)
     assert_same_rows(streamed.drop("batch_id"), expected.toPandas())
+
+
+@pytest.mark.parametrize("words", [False, True])
+def test_feed_end_to_end_streams_equal_batch(spark, sf001, scratch, words):
+    src = f"{scratch}/feed"
+    land(sf001, "feed_lines", "landed_at", 3, src)
+    stream = read_table_stream(spark, src, "feed_lines", max_files_per_trigger=1)
+    start = jobs.start_feed_batch_top_words if words else jobs.start_feed_trending
+    main, side = start(stream, f"{scratch}/out", f"{scratch}/quarantine", f"{scratch}/ckpt", trigger=AVAILABLE_NOW)
+    run(main)
+    run(side)
+    streamed = sinks.read_batches(spark, f"{scratch}/out")
+    end_col = "batch_end" if words else "window_end"
+    batch = feed_jobs.feed_to_batch_top_words if words else feed_jobs.feed_to_trending_hashtags
+    expected, _ = closed_prefix(batch(spark, sf001), streamed, end_col)
+    assert_same_rows(streamed.drop("batch_id"), expected.toPandas())
+    quarantined = sinks.read_batches(spark, f"{scratch}/quarantine").drop("batch_id")
+    assert_same_rows(quarantined, feed_jobs.rejected_records(spark, sf001).toPandas())
