@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a session without a checkpoint folder keeps the private one made for it.
+LOCAL_ROOT_CONF = "spark.hashtide.localCheckpointRoot"
 
 # Settings the reports rely on; adaptive execution re-plans joins and splits skewed keys.
 RECOMMENDED_CONF = {
@@ -35,16 +37,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (created locally only if unset)."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session (a private local one only if unset)."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_ROOT_CONF, None)
     if not root:
         root = tempfile.mkdtemp(prefix="hashtide-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(LOCAL_ROOT_CONF, root)
+    root = root.rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
 
 
 def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
