@@ -56,8 +56,8 @@ def top_since_start(
        lookup), whichever comes first.
     3. The candidates of each step are ranked with the per-group top-k.
 
-    Only per-step summaries (one row per step) pass through ordered windows; the rows
-    themselves stay partitioned by key.
+    Only per-step summaries pass through ordered windows (one row per step, and one per
+    distinct candidate total); the rows themselves stay partitioned by key.
     """
     from hashtide.operators.ranking import top_k_per_group
 
@@ -81,14 +81,19 @@ def top_since_start(
     )
     candidates = rows.join(floors, "step_end").filter(F.col("total") >= F.col("_floor")).drop("_floor")
 
-    # As-of lookup: the first step whose floor exceeds a candidate's total. Floor levels sort
-    # before candidates of equal value, so the next level found is strictly greater.
+    # As-of lookup: the first step whose floor exceeds a total. It is computed once per
+    # distinct candidate total (a small, per-step-sized set) and joined back. Floor levels
+    # sort before totals of equal value, so the next level found is strictly greater.
     levels = floors.groupBy(F.col("_floor").alias("_value")).agg(F.min("step_end").alias("_level_step"))
-    merged = levels.withColumn("_kind", F.lit(0)).unionByName(
-        candidates.withColumn("_value", F.col("total")).withColumn("_kind", F.lit(1)), allowMissingColumns=True
-    )
+    totals = candidates.select(F.col("total").alias("_value")).distinct()
+    merged = levels.withColumn("_kind", F.lit(0)).unionByName(totals.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
     following = Window.orderBy("_value", "_kind").rowsBetween(1, Window.unboundedFollowing)
-    cut = merged.withColumn("_cut", F.first("_level_step", ignorenulls=True).over(following)).filter(F.col("_kind") == 1)
+    cuts = (
+        merged.withColumn("_cut", F.first("_level_step", ignorenulls=True).over(following))
+        .filter(F.col("_kind") == 1)
+        .select(F.col("_value").alias("total"), "_cut")
+    )
+    cut = candidates.join(cuts, "total")
 
     # Steps covered by a candidate: [step_end, min(next update, cut, last_step + one step)).
     end = F.least(F.col("_next"), F.col("_cut"), last_step + step)

@@ -7,7 +7,7 @@ receiver would), then into tokens. Every row counts, redelivered copies included
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashtide.functions.text import HASH_MARK, is_hashtag, post_token_array
@@ -272,10 +272,12 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     """One row per post id: its earliest delivery (exact copies and later redeliveries dropped).
 
     A redelivered post repeats every column but ``received_at``, so the earliest row stands
-    for the post. The window partitions by ``post_id``; a group holds one post's deliveries.
+    for the post. ``min_by`` combines map-side, so a post delivered very many times still
+    moves one row per task.
     """
-    order = Window.partitionBy("post_id").orderBy("received_at")
-    return posts.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).drop("_n")
+    cols = posts.columns
+    firsts = posts.groupBy("post_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_first"))
+    return firsts.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def redelivery_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -283,17 +285,24 @@ def redelivery_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
     ``copies`` are rows repeating another row's ``(post_id, received_at)``; ``redeliveries``
     are deliveries (distinct ``received_at``) of a post that had arrived before; ``new_posts``
-    are posts whose first delivery falls in the bucket.
+    are posts whose first delivery falls in the bucket. All three come from aggregations that
+    combine map-side: deliveries per bucket, and first arrivals per post.
     """
     posts = tables.posts(spark, table_dir).select("post_id", "received_at")
+    bucket = "bucket_start"
     deliveries = posts.groupBy("post_id", "received_at").agg(F.count(F.lit(1)).alias("_rows"))
-    first = Window.partitionBy("post_id")
-    marked = deliveries.withColumn("_first", F.col("received_at") == F.min("received_at").over(first))
-    return marked.groupBy(bucket_start("received_at", 600).alias("bucket_start")).agg(
-        F.sum("_rows").cast("bigint").alias("post_rows"),
-        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
-        F.count(F.when(~F.col("_first"), 1)).alias("redeliveries"),
-        F.count(F.when(F.col("_first"), 1)).alias("new_posts"),
+    per_bucket = deliveries.groupBy(bucket_start("received_at", 600).alias(bucket)).agg(
+        F.sum("_rows").cast("bigint").alias("post_rows"), F.count(F.lit(1)).alias("_deliveries")
+    )
+    firsts = posts.groupBy("post_id").agg(F.min("received_at").alias("_first"))
+    new_posts = firsts.groupBy(bucket_start("_first", 600).alias(bucket)).agg(F.count(F.lit(1)).alias("new_posts"))
+    joined = per_bucket.join(new_posts, bucket, "left").withColumn("new_posts", F.coalesce("new_posts", F.lit(0)))
+    return joined.select(
+        bucket,
+        "post_rows",
+        (F.col("post_rows") - F.col("_deliveries")).alias("copies"),
+        (F.col("_deliveries") - F.col("new_posts")).alias("redeliveries"),
+        F.col("new_posts").cast("bigint").alias("new_posts"),
     )
 
 
