@@ -254,13 +254,13 @@ def filter_trending_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
 def posts_to_text_lines(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write post texts as newline-framed UTF-8 files, then read the lines back.
 
-    ``out_dir`` defaults to a folder under the session's checkpoint root; a rerun replaces
-    its content.
+    ``out_dir`` defaults to a new folder per run under the session's checkpoint root, so a
+    rerun replaces what readers see without deleting earlier output.
     """
     from hashtide.session import work_dir
     from hashtide.sources import files
 
-    out_dir = out_dir or work_dir(spark, "posts_text_lines")
+    out_dir = out_dir or work_dir(spark, "posts_text_lines", fresh=True)
     files.write_lines(tables.posts(spark, table_dir), "text", out_dir)
     return files.read_lines(spark, out_dir)
 

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, text_col: str, path: str) -> None:
-    """Write each non-null text plus LF as UTF-8 files in ``path``; replaces its content."""
-    df.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("value")).write.mode("overwrite").text(path)
+    """Write each non-null text plus LF as UTF-8 files in the new folder ``path``.
+
+    An existing folder is never replaced (the write fails instead): a rerun writes a new
+    folder and readers take the latest one.
+    """
+    df.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -218,3 +218,23 @@ def test_feed_end_to_end_streams_equal_batch(spark, sf001, scratch, words):
     assert_same_rows(streamed.drop("batch_id"), expected.toPandas())
     quarantined = sinks.read_batches(spark, f"{scratch}/quarantine").drop("batch_id")
     assert_same_rows(quarantined, feed_jobs.rejected_records(spark, sf001).toPandas())
+
+
+def test_batch_sink_keeps_a_committed_batch(spark, scratch):
+    out = f"{scratch}/out"
+    first = spark.createDataFrame([(1,)], "x int")
+    sinks.write_batch_parquet(first, out, 7)
+    assert sinks.committed(spark, sinks.batch_folder(out, 7))
+    # A retry of the same batch id leaves the committed output untouched.
+    sinks.write_batch_parquet(spark.createDataFrame([(2,), (3,)], "x int"), out, 7)
+    assert [r.x for r in sinks.read_batches(spark, out).collect()] == [1]
+    assert not sinks.committed(spark, sinks.batch_folder(out, 8))
+
+
+def test_text_lines_never_replace_an_existing_folder(spark, scratch):
+    from hashtide.sources import files
+
+    df = spark.createDataFrame([("a",)], "text string")
+    files.write_lines(df, "text", f"{scratch}/lines")
+    with pytest.raises(Exception):
+        files.write_lines(df, "text", f"{scratch}/lines")
