@@ -1,6 +1,9 @@
 """Catalog of the named reports: name -> function of ``(spark, table_dir)``.
 
 Used by the command line (``python -m hashtide``) and by tests to look reports up by name.
+Reports defined over a stream (``read as a stream`` in their description) run the
+continuous job to the end of the landed input (:mod:`hashtide.plans.continuous`); their batch
+twins stay available in the report modules.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashtide.plans import feed_jobs, post_reports, socket_reports, topic_reports
+from hashtide.plans import continuous, feed_jobs, post_reports, socket_reports, topic_reports
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -19,9 +22,9 @@ REPORTS: dict[str, Report] = {
     "hashtag_tokens": socket_reports.hashtag_tokens,
     "sliding_word_counts": socket_reports.sliding_word_counts,
     "sliding_hashtag_counts": socket_reports.sliding_hashtag_counts,
-    "trending_words": socket_reports.trending_words,
-    "trending_hashtags": socket_reports.trending_hashtags,
-    "hashtag_report": socket_reports.hashtag_report,
+    "trending_words": continuous.trending_words,
+    "trending_hashtags": continuous.trending_hashtags,
+    "hashtag_report": continuous.hashtag_report,
     "console_window_report": socket_reports.console_window_report,
     "fm_ranks": socket_reports.fm_ranks,
     "fm_window_estimates": socket_reports.fm_window_estimates,
@@ -31,8 +34,8 @@ REPORTS: dict[str, Report] = {
     "fm_vs_exact_per_window": socket_reports.fm_vs_exact_per_window,
     "fm_distinct_words_window": socket_reports.fm_distinct_words_window,
     "window_volumes": socket_reports.window_volumes,
-    "running_hashtag_totals": socket_reports.running_hashtag_totals,
-    "running_word_totals": socket_reports.running_word_totals,
+    "running_hashtag_totals": continuous.running_hashtag_totals,
+    "running_word_totals": continuous.running_word_totals,
     "running_hashtag_history": socket_reports.running_hashtag_history,
     "top_hashtags_since_start": socket_reports.top_hashtags_since_start,
     # stored posts, by event time
@@ -44,7 +47,7 @@ REPORTS: dict[str, Report] = {
     "trending_hashtags_by_language": post_reports.trending_hashtags_by_language,
     "trending_words_by_language": post_reports.trending_words_by_language,
     "trending_hashtags_in_box": post_reports.trending_hashtags_in_box,
-    "stream_trending_hashtags_late": post_reports.stream_trending_hashtags_late,
+    "stream_trending_hashtags_late": continuous.stream_trending_hashtags_late,
     "hashtag_report_event_time": post_reports.hashtag_report_event_time,
     "hourly_top_hashtags": post_reports.hourly_top_hashtags,
     "language_volume": post_reports.language_volume,
@@ -64,9 +67,9 @@ REPORTS: dict[str, Report] = {
     # topic messages
     "message_text": topic_reports.message_text,
     "tumbling_word_counts": topic_reports.tumbling_word_counts,
-    "batch_top_words": topic_reports.batch_top_words,
+    "batch_top_words": continuous.batch_top_words,
     "kafka_top_hashtags_per_batch": topic_reports.kafka_top_hashtags_per_batch,
-    "kafka_trending_words": topic_reports.kafka_trending_words,
+    "kafka_trending_words": continuous.kafka_trending_words,
     "batch_preview": topic_reports.batch_preview,
     "micro_batch_sizes": topic_reports.micro_batch_sizes,
     "query_word_counts": topic_reports.query_word_counts,
@@ -78,6 +81,6 @@ REPORTS: dict[str, Report] = {
     "parse_feed_posts": feed_jobs.parse_feed_posts,
     "ingest_feed_lines": feed_jobs.ingest_feed_lines,
     "publish_feed_messages": feed_jobs.publish_feed_messages,
-    "feed_to_trending_hashtags": feed_jobs.feed_to_trending_hashtags,
-    "feed_to_batch_top_words": feed_jobs.feed_to_batch_top_words,
+    "feed_to_trending_hashtags": continuous.feed_to_trending_hashtags,
+    "feed_to_batch_top_words": continuous.feed_to_batch_top_words,
 }

@@ -14,7 +14,7 @@ the last windows wait for the next rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,40 +39,68 @@ def _line_tokens(lines: DataFrame, hashtags_only: bool) -> DataFrame:
     return tokens.hashtags(toks) if hashtags_only else toks
 
 
-def start_trending(
-    lines: DataFrame,
+class RankWindows:
+    """``foreachBatch`` function: rank the closed windows of a batch and write the top k."""
+
+    def __init__(self, out_dir: str, key: str, count: str, end_col: str = "window_end", k: int = ranking.TOP_K,
+                 group_cols: tuple[str, ...] = ()):
+        self.out_dir, self.key, self.count, self.end_col, self.k = out_dir, key, count, end_col, k
+        self.group_cols = list(group_cols)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        top = ranking.top_k_per_group(batch, [*self.group_cols, self.end_col], self.count, self.key, self.k)
+        sinks.write_batch_parquet(top, self.out_dir, batch_id)
+
+
+def start_ranked_windows(
+    keyed: DataFrame,
+    ts_col: str,
+    key_col: str,
+    key: str,
+    count: str,
     out_dir: str,
     checkpoint: str,
-    hashtags_only: bool = True,
+    length_s: int = windows.WINDOW_SECONDS,
+    slide_s: int = windows.SLIDE_SECONDS,
     k: int = ranking.TOP_K,
-    watermark_delay: str = "0 seconds",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Sliding top-k hashtags (or words) of socket lines by arrival time.
+    """Top-k keys of every window of a watermarked stream, each window reported once.
 
-    Writes ``window_start, window_end, <key>, <key>_count, rank`` for each closed window.
+    ``keyed`` holds one row per occurrence (``ts_col``, ``key_col``). Tumbling windows (equal
+    length and slide) are reported as ``batch_start, batch_end``.
     """
-    key, count = ("hashtag", "hashtag_count") if hashtags_only else ("word", "word_count")
-    watermarked = lines.withWatermark("arrived_at", watermark_delay)
-    counts = windows.windowed_counts(_line_tokens(watermarked, hashtags_only), "arrived_at", "token", key, count)
-
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["window_end"], count, key, k), out_dir, batch_id)
+    tumbling = length_s == slide_s
+    start_name, end_name = ("batch_start", "batch_end") if tumbling else ("window_start", "window_end")
+    counts = windows.windowed_counts(keyed, ts_col, key_col, key, count, length_s, slide_s,
+                                     start_name=start_name, end_name=end_name)
+    rank = RankWindows(out_dir, key, count, end_name, k)
+    return _start(counts.writeStream.outputMode("append").foreachBatch(rank), checkpoint, trigger, name)
 
-    return _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), checkpoint, trigger, name)
 
-
-def start_hashtag_report(
+def start_trending(
     lines: DataFrame,
     out_dir: str,
     checkpoint: str,
+    hashtags_only: bool = True,
     k: int = ranking.TOP_K,
     watermark_delay: str = "0 seconds",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Top-k hashtags per closed window with per-window and running Flajolet-Martin estimates.
+    """Sliding top-k hashtags (or words) of socket lines by arrival time.
+
+    Writes ``window_start, window_end, <key>, <key>_count, rank`` for each closed window.
+    """
+    key, count = ("hashtag", "hashtag_count") if hashtags_only else ("word", "word_count")
+    keyed = _line_tokens(lines.withWatermark("arrived_at", watermark_delay), hashtags_only)
+    return start_ranked_windows(keyed, "arrived_at", "token", key, count, out_dir, checkpoint, k=k, trigger=trigger, name=name)
+
+
+class HashtagReport:
+    """``foreachBatch`` function of the hashtag report: top k per closed window plus the
+    window's and the running Flajolet-Martin estimates.
 
     Each batch writes, under ``{out_dir}/_running``, one row: the largest rank seen up to and
     including its windows. The next batch reads only its predecessor's row, so the work per
@@ -80,34 +108,49 @@ def start_hashtag_report(
     rank of a window is the predecessor's value combined with this batch's windows ending at
     or before it.
     """
-    watermarked = lines.withWatermark("arrived_at", watermark_delay)
-    counts = windows.windowed_counts(_line_tokens(watermarked, True), "arrived_at", "token", "hashtag", "hashtag_count")
-    running_dir = f"{out_dir.rstrip('/')}/_running"
 
-    def report(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, out_dir: str, k: int = ranking.TOP_K):
+        self.out_dir, self.k = out_dir, k
+        self.running_dir = f"{out_dir.rstrip('/')}/_running"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            earlier = _previous_running_rank(spark, running_dir, batch_id)
+            earlier = _previous_running_rank(spark, self.running_dir, batch_id)
             ranks = batch.groupBy("window_end").agg(sketch.max_rank("hashtag").alias("_rank"))
             ranks = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
             ranks = ranks.withColumn("_running", F.greatest(F.col("_running"), F.lit(earlier))).persist()
             estimates = ranks.select(
                 "window_end", sketch.estimate("_rank").alias("fm_window"), sketch.estimate("_running").alias("fm_running")
             )
-            top = ranking.top_k_per_group(batch, ["window_end"], "hashtag_count", "hashtag", k)
+            top = ranking.top_k_per_group(batch, ["window_end"], "hashtag_count", "hashtag", self.k)
             out = top.join(estimates, "window_end").select(
                 "window_start", "window_end", "hashtag", "hashtag_count", "rank", "fm_window", "fm_running"
             )
-            sinks.write_batch_parquet(out, out_dir, batch_id)
+            sinks.write_batch_parquet(out, self.out_dir, batch_id)
             latest = ranks.agg(F.max("_running").alias("_m")).select(
                 F.coalesce(F.col("_m"), F.lit(earlier)).cast("int").alias("running_rank")
             )
-            sinks.write_batch_parquet(latest, running_dir, batch_id)
+            sinks.write_batch_parquet(latest, self.running_dir, batch_id)
             ranks.unpersist()
         finally:
             batch.unpersist()
 
+
+def start_hashtag_report(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    k: int = ranking.TOP_K,
+    watermark_delay: str = "0 seconds",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Top-k hashtags per closed window with per-window and running Flajolet-Martin estimates."""
+    watermarked = lines.withWatermark("arrived_at", watermark_delay)
+    counts = windows.windowed_counts(_line_tokens(watermarked, True), "arrived_at", "token", "hashtag", "hashtag_count")
+    report = HashtagReport(out_dir, k)
     return _start(counts.writeStream.outputMode("append").foreachBatch(report), checkpoint, trigger, name)
 
 
@@ -130,6 +173,66 @@ def _previous_running_rank(spark, running_dir: str, batch_id: int) -> int:
     return -1 if row is None or row.running_rank is None else int(row.running_rank)
 
 
+# -- end of input -----------------------------------------------------------------------------
+
+
+def open_windows(
+    spark: SparkSession,
+    checkpoint: str,
+    keys: list[str],
+    count: str,
+    start_name: str = "window_start",
+    end_name: str = "window_end",
+) -> DataFrame:
+    """Counts of the windows still open in a windowed job's state, shaped like emitted rows.
+
+    Read with Spark's state data source from the query's checkpoint; the state of an
+    append-mode aggregation holds exactly the windows the watermark has not yet closed.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    window_field = next(f for f in state.schema["key"].dataType.fieldNames() if f not in keys)
+    value_field = state.schema["value"].dataType.fields[0].name
+    key, window = F.col("key"), F.col("key").getField(window_field)
+    *groups, last = keys
+    return state.select(
+        *[key.getField(g).alias(g) for g in groups],
+        window.getField("start").alias(start_name),
+        window.getField("end").alias(end_name),
+        key.getField(last).alias(last),
+        F.col("value").getField(value_field).alias(count),
+    )
+
+
+def next_batch_id(spark: SparkSession, out_dir: str) -> int:
+    """One more than the largest batch id written to ``out_dir`` (0 when none)."""
+    try:
+        last = sinks.read_batches(spark, out_dir).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if last is None else int(last) + 1
+
+
+def finish(
+    spark: SparkSession,
+    checkpoint: str,
+    out_dir: str,
+    batch_fn,
+    keys: list[str],
+    count: str,
+    start_name: str = "window_start",
+    end_name: str = "window_end",
+) -> None:
+    """End of a bounded input: report the windows still open as one final batch.
+
+    A watermark only moves with new rows, so after the last row of a replay the newest
+    windows stay open. This passes them, read from the checkpointed state, through the
+    job's own batch function under the next batch id. Call it once, after the query has
+    stopped and when no more input will come for that checkpoint.
+    """
+    opened = open_windows(spark, checkpoint, keys, count, start_name, end_name)
+    batch_fn(opened, next_batch_id(spark, out_dir))
+
+
 def start_running_totals(
     lines: DataFrame,
     out_dir: str,
@@ -183,16 +286,31 @@ def start_batch_top_words(
     name: str | None = None,
 ) -> StreamingQuery:
     """Top-k words of each 2 s batch of topic messages, each batch reported once."""
-    from hashtide.operators.messages import message_text
+    toks = _message_tokens(messages, watermark_delay)
+    return start_ranked_windows(toks, "msg_ts", "token", "word", "word_count", out_dir, checkpoint, seconds, seconds, k,
+                                trigger, name)
 
-    text = message_text(messages.withWatermark("msg_ts", watermark_delay))
-    toks = tokens.tokenize(text, "text", keep=["msg_ts"])
-    counts = windows.tumbling_counts(toks, "msg_ts", "token", "word", "word_count", seconds)
 
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["batch_end"], "word_count", "word", k), out_dir, batch_id)
+def start_topic_trending(
+    messages: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    k: int = ranking.TOP_K,
+    watermark_delay: str = "0 seconds",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Sliding 30 s, every 10 s, top-k words of topic messages."""
+    toks = _message_tokens(messages, watermark_delay)
+    return start_ranked_windows(toks, "msg_ts", "token", "word", "word_count", out_dir, checkpoint, k=k,
+                                trigger=trigger, name=name)
+
 
-    return _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), checkpoint, trigger, name)
+def _message_tokens(messages: DataFrame, watermark_delay: str) -> DataFrame:
+    from hashtide.operators.messages import message_text
+
+    text = message_text(messages.withWatermark("msg_ts", watermark_delay))
+    return tokens.tokenize(text, "text", keep=["msg_ts"])
 
 
 def start_late_trending(
@@ -215,12 +333,8 @@ def start_late_trending(
     delay = f"{2 * LATENESS_SECONDS + windows.WINDOW_SECONDS} seconds"
     kept = with_ts.withWatermark("ts", delay).filter(within_lateness("received_at", "ts"))
     tagged = tokens.hashtags(tokens.post_tokens(kept, "text", keep=["ts"]))
-    counts = windows.windowed_counts(tagged, "ts", "token", "hashtag", "hashtag_count")
-
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["window_end"], "hashtag_count", "hashtag", k), out_dir, batch_id)
-
-    main = _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), f"{checkpoint}/windows", trigger, name)
+    main = start_ranked_windows(tagged, "ts", "token", "hashtag", "hashtag_count", out_dir, f"{checkpoint}/windows",
+                                k=k, trigger=trigger, name=name)
     dropped = with_ts.filter(~within_lateness("received_at", "ts")).agg(F.count(F.lit(1)).alias("dropped_rows"))
 
     def write_dropped(batch: DataFrame, batch_id: int) -> None:
@@ -355,12 +469,8 @@ def start_feed_trending(
     """
     posts = feed.subscribed(feed.parse_posts(lines.withWatermark("landed_at", watermark_delay)))
     tagged = tokens.hashtags(tokens.post_tokens(posts, "text", keep=["landed_at"]))
-    counts = windows.windowed_counts(tagged, "landed_at", "token", "hashtag", "hashtag_count")
-
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["window_end"], "hashtag_count", "hashtag", k), out_dir, batch_id)
-
-    main = _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), f"{checkpoint}/windows", trigger, name)
+    main = start_ranked_windows(tagged, "landed_at", "token", "hashtag", "hashtag_count", out_dir, f"{checkpoint}/windows",
+                                k=k, trigger=trigger, name=name)
     side = start_quarantine(lines, quarantine_dir, f"{checkpoint}/quarantine", trigger, f"{name}_quarantine" if name else None)
     return main, side
 
@@ -380,11 +490,7 @@ def start_feed_batch_top_words(
     the relay would publish (newlines stay inside tokens). Returns ``(ranking, quarantine)``."""
     posts = feed.subscribed(feed.parse_posts(lines.withWatermark("landed_at", watermark_delay)))
     toks = tokens.tokenize(posts.filter(is_ascii("text")), "text", keep=["landed_at"])
-    counts = windows.tumbling_counts(toks, "landed_at", "token", "word", "word_count", seconds)
-
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_parquet(ranking.top_k_per_group(batch, ["batch_end"], "word_count", "word", k), out_dir, batch_id)
-
-    main = _start(counts.writeStream.outputMode("append").foreachBatch(rank_closed), f"{checkpoint}/batches", trigger, name)
+    main = start_ranked_windows(toks, "landed_at", "token", "word", "word_count", out_dir, f"{checkpoint}/batches",
+                                seconds, seconds, k, trigger, name)
     side = start_quarantine(lines, quarantine_dir, f"{checkpoint}/quarantine", trigger, f"{name}_quarantine" if name else None)
     return main, side

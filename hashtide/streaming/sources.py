@@ -72,3 +72,28 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
 def with_arrival_time(df: DataFrame, col: str = "arrived_at") -> DataFrame:
     """Stamp rows of a source that carries no time with the micro-batch's processing time."""
     return df.withColumn(col, F.current_timestamp())
+
+
+def read_landed_stream(
+    spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The landed table ``{table_dir}/{name}.parquet`` replayed as a stream, with its schema.
+
+    The table may be a folder of Parquet files (new files join the stream as they land) or a
+    single file. When the landing holds fewer files than there are cores, each micro-batch is
+    hash-spread over the cores before its texts are exploded into tokens.
+    """
+    from hashtide.sources.tables import SPREAD_KEYS, table_path
+
+    path = table_path(table_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir) if single else reader.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    key = SPREAD_KEYS.get(name)
+    if key and len(files) < cores:
+        stream = stream.repartition(cores, key)
+    return stream

@@ -238,3 +238,23 @@ def test_text_lines_never_replace_an_existing_folder(spark, scratch):
     files.write_lines(df, "text", f"{scratch}/lines")
     with pytest.raises(Exception):
         files.write_lines(df, "text", f"{scratch}/lines")
+
+
+@pytest.mark.parametrize("name", ["feed_to_trending_hashtags", "feed_to_batch_top_words"])
+def test_feed_stream_runs_to_the_end_equal_batch(spark, sf001, name):
+    from hashtide.plans import continuous
+
+    streamed = getattr(continuous, name)(spark, sf001)
+    assert_same_rows(streamed, getattr(feed_jobs, name)(spark, sf001).toPandas())
+
+
+def test_finish_reports_the_open_windows_once(spark, sf001, scratch):
+    src = f"{scratch}/lines"
+    land(sf001, "socket_lines", "arrived_at", 2, src)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    run(jobs.start_trending(read_table_stream(spark, src, "socket_lines"), out, ckpt, trigger=AVAILABLE_NOW))
+    before = sinks.read_batches(spark, out).count()
+    jobs.finish(spark, ckpt, out, jobs.RankWindows(out, "hashtag", "hashtag_count"), ["hashtag"], "hashtag_count")
+    streamed = sinks.read_batches(spark, out)
+    assert streamed.count() > before
+    assert_same_rows(streamed.drop("batch_id"), socket_reports.trending_hashtags(spark, sf001).toPandas())
