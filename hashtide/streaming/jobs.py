@@ -48,8 +48,14 @@ class RankWindows:
         self.group_cols = list(group_cols)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        top = ranking.top_k_per_group(batch, [*self.group_cols, self.end_col], self.count, self.key, self.k)
-        sinks.write_batch_parquet(top, self.out_dir, batch_id)
+        batch = batch.persist()
+        try:
+            # A micro-batch that closes no window writes nothing.
+            if not batch.isEmpty():
+                top = ranking.top_k_per_group(batch, [*self.group_cols, self.end_col], self.count, self.key, self.k)
+                sinks.write_batch_parquet(top, self.out_dir, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_ranked_windows(
@@ -118,6 +124,11 @@ class HashtagReport:
         batch = batch.persist()
         try:
             earlier = _previous_running_rank(spark, self.running_dir, batch_id)
+            if batch.isEmpty():
+                # No window closed: carry the running rank forward and report nothing.
+                carried = spark.createDataFrame([(earlier,)], "running_rank int")
+                sinks.write_batch_parquet(carried, self.running_dir, batch_id)
+                return
             ranks = batch.groupBy("window_end").agg(sketch.max_rank("hashtag").alias("_rank"))
             ranks = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
             ranks = ranks.withColumn("_running", F.greatest(F.col("_running"), F.lit(earlier))).persist()
