@@ -93,7 +93,7 @@ def feed_filter_select(df: DataFrame, match_all: bool = False) -> DataFrame:
     return df.filter(rule)
 
 
-def stored_rule_matches(posts: Column | None = None) -> Column:
+def stored_rule_matches() -> Column:
     """Boolean column: does the joined post satisfy the joined stored filter row?"""
     lang_ok = F.col("langs").isNull() | F.coalesce(F.array_contains(F.col("langs"), F.col("lang")), F.lit(False))
     has_box = F.col("west").isNotNull() & F.col("south").isNotNull() & F.col("east").isNotNull() & F.col("north").isNotNull()

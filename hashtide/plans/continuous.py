@@ -11,7 +11,6 @@ session's checkpoint root. The results equal the batch reports of the same names
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hashtide.session import work_dir
 from hashtide.streaming import jobs, sinks

@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from hashtide.operators import feed
 from hashtide.plans import feed_jobs
