@@ -28,7 +28,7 @@ REPORTS: dict[str, Report] = {
     "console_window_report": socket_reports.console_window_report,
     "fm_ranks": socket_reports.fm_ranks,
     "fm_window_estimates": socket_reports.fm_window_estimates,
-    "fm_running_estimates": socket_reports.fm_running_estimates,
+    "fm_running_estimates": continuous.fm_running_estimates,
     "distinct_hashtags_per_window": socket_reports.distinct_hashtags_per_window,
     "approx_distinct_hashtags_per_window": socket_reports.approx_distinct_hashtags_per_window,
     "fm_vs_exact_per_window": socket_reports.fm_vs_exact_per_window,
@@ -79,7 +79,7 @@ REPORTS: dict[str, Report] = {
     "rejected_records": feed_jobs.rejected_records,
     "feed_reject_summary": feed_jobs.feed_reject_summary,
     "parse_feed_posts": feed_jobs.parse_feed_posts,
-    "ingest_feed_lines": feed_jobs.ingest_feed_lines,
+    "ingest_feed_lines": continuous.ingest_feed_lines,
     "publish_feed_messages": feed_jobs.publish_feed_messages,
     "feed_to_trending_hashtags": continuous.feed_to_trending_hashtags,
     "feed_to_batch_top_words": continuous.feed_to_batch_top_words,

@@ -129,3 +129,21 @@ def feed_to_batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     jobs.finish(spark, f"{ckpt}/batches", out, jobs.RankWindows(out, "word", "word_count", "batch_end"), ["word"],
                 "word_count", "batch_start", "batch_end")
     return _reported(spark, out)
+
+
+def fm_running_estimates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running Flajolet-Martin estimate of distinct hashtags after each window (stream)."""
+    out, ckpt = _folders(spark, "fm_running_estimates")
+    lines = read_landed_stream(spark, table_dir, "socket_lines")
+    _await(jobs.start_fm_estimates(lines, out, ckpt, trigger=AVAILABLE_NOW))
+    jobs.finish(spark, ckpt, out, jobs.FmEstimates(out), [], "_rank")
+    return _reported(spark, out).select("window_end", "fm_running")
+
+
+def ingest_feed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Land the feed: validate every line, quarantine rejects, write the subscribed posts'
+    text as newline-terminated UTF-8 lines, and return those posts' ``line_id, text``."""
+    out, ckpt = _folders(spark, "ingest_feed_lines")
+    lines = read_landed_stream(spark, table_dir, "feed_lines")
+    _await(jobs.start_ingest(lines, f"{out}_text", f"{out}_quarantine", ckpt, posts_dir=out, trigger=AVAILABLE_NOW))
+    return _reported(spark, out)

@@ -104,6 +104,70 @@ def start_trending(
     return start_ranked_windows(keyed, "arrived_at", "token", key, count, out_dir, checkpoint, k=k, trigger=trigger, name=name)
 
 
+def _with_running_rank(ranks: DataFrame, earlier: int) -> DataFrame:
+    """Per-window ranks of a batch plus ``_running``: the running maximum from ``earlier`` on."""
+    running = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
+    return running.withColumn("_running", F.greatest(F.col("_running"), F.lit(earlier)))
+
+
+def _write_running_rank(spark: SparkSession, ranks: DataFrame | None, earlier: int, running_dir: str, batch_id: int) -> None:
+    """One row for the next batch: the running rank after this one."""
+    if ranks is None:
+        latest = spark.createDataFrame([(earlier,)], "running_rank int")
+    else:
+        latest = ranks.agg(F.max("_running").alias("_m")).select(
+            F.coalesce(F.col("_m"), F.lit(earlier)).cast("int").alias("running_rank")
+        )
+    sinks.write_batch_parquet(latest, running_dir, batch_id)
+
+
+class FmEstimates:
+    """``foreachBatch`` function: per closed window, the Flajolet-Martin estimate of its
+    hashtags and the running estimate since the start (carried between batches as in
+    :class:`HashtagReport`)."""
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+        self.running_dir = f"{out_dir.rstrip('/')}/_running"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            earlier = _previous_running_rank(spark, self.running_dir, batch_id)
+            if batch.isEmpty():
+                _write_running_rank(spark, None, earlier, self.running_dir, batch_id)
+                return
+            ranks = _with_running_rank(batch.select("window_start", "window_end", "_rank"), earlier).persist()
+            out = ranks.select(
+                "window_start", "window_end", sketch.estimate("_rank").alias("fm_window"),
+                sketch.estimate("_running").alias("fm_running"),
+            )
+            sinks.write_batch_parquet(out, self.out_dir, batch_id)
+            _write_running_rank(spark, ranks, earlier, self.running_dir, batch_id)
+            ranks.unpersist()
+        finally:
+            batch.unpersist()
+
+
+def start_fm_estimates(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    watermark_delay: str = "0 seconds",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Per-window and running Flajolet-Martin estimates of distinct hashtags.
+
+    The state holds one maximum rank per open window; the running value after each batch
+    is one row in ``{out_dir}/_running``, so both survive a restart.
+    """
+    tagged = _line_tokens(lines.withWatermark("arrived_at", watermark_delay), True)
+    ranks = windows.windowed_agg(tagged, "arrived_at", [], [sketch.max_rank("token").alias("_rank")])
+    return _start(ranks.writeStream.outputMode("append").foreachBatch(FmEstimates(out_dir)), checkpoint, trigger, name)
+
+
 class HashtagReport:
     """``foreachBatch`` function of the hashtag report: top k per closed window plus the
     window's and the running Flajolet-Martin estimates.
@@ -126,12 +190,10 @@ class HashtagReport:
             earlier = _previous_running_rank(spark, self.running_dir, batch_id)
             if batch.isEmpty():
                 # No window closed: carry the running rank forward and report nothing.
-                carried = spark.createDataFrame([(earlier,)], "running_rank int")
-                sinks.write_batch_parquet(carried, self.running_dir, batch_id)
+                _write_running_rank(spark, None, earlier, self.running_dir, batch_id)
                 return
             ranks = batch.groupBy("window_end").agg(sketch.max_rank("hashtag").alias("_rank"))
-            ranks = sketch.running_max_rank(ranks, "window_end", "_rank", "_running")
-            ranks = ranks.withColumn("_running", F.greatest(F.col("_running"), F.lit(earlier))).persist()
+            ranks = _with_running_rank(ranks, earlier).persist()
             estimates = ranks.select(
                 "window_end", sketch.estimate("_rank").alias("fm_window"), sketch.estimate("_running").alias("fm_running")
             )
@@ -140,10 +202,7 @@ class HashtagReport:
                 "window_start", "window_end", "hashtag", "hashtag_count", "rank", "fm_window", "fm_running"
             )
             sinks.write_batch_parquet(out, self.out_dir, batch_id)
-            latest = ranks.agg(F.max("_running").alias("_m")).select(
-                F.coalesce(F.col("_m"), F.lit(earlier)).cast("int").alias("running_rank")
-            )
-            sinks.write_batch_parquet(latest, self.running_dir, batch_id)
+            _write_running_rank(spark, ranks, earlier, self.running_dir, batch_id)
             ranks.unpersist()
         finally:
             batch.unpersist()
@@ -204,12 +263,12 @@ def open_windows(
     window_field = next(f for f in state.schema["key"].dataType.fieldNames() if f not in keys)
     value_field = state.schema["value"].dataType.fields[0].name
     key, window = F.col("key"), F.col("key").getField(window_field)
-    *groups, last = keys
+    groups, last = (keys[:-1], keys[-1:]) if keys else ([], [])
     return state.select(
         *[key.getField(g).alias(g) for g in groups],
         window.getField("start").alias(start_name),
         window.getField("end").alias(end_name),
-        key.getField(last).alias(last),
+        *[key.getField(k).alias(k) for k in last],
         F.col("value").getField(value_field).alias(count),
     )
 
@@ -363,6 +422,7 @@ def start_ingest(
     text_dir: str,
     quarantine_dir: str,
     checkpoint: str,
+    posts_dir: str | None = None,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -370,7 +430,8 @@ def start_ingest(
 
     Per micro-batch the lines are classified once (cached), rejects go to
     ``quarantine_dir/batch_id=N`` as ``line_id, value, reason`` and accepted, subscribed
-    texts to ``text_dir/batch_id=N`` as UTF-8 lines. A bad line never stops the job.
+    texts to ``text_dir/batch_id=N`` as UTF-8 lines; with ``posts_dir`` the same posts are
+    also kept as ``line_id, text`` rows. A bad line never stops the job.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -381,7 +442,11 @@ def start_ingest(
             )
             sinks.write_batch_parquet(rejects, quarantine_dir, batch_id)
             kept = feed.subscribed(feed.parse_posts(classified.select(*TABLE_SCHEMAS["feed_lines"].fieldNames())))
+            kept = kept.select("line_id", "text").persist()
             sinks.write_batch_text(kept, "text", text_dir, batch_id)
+            if posts_dir:
+                sinks.write_batch_parquet(kept, posts_dir, batch_id)
+            kept.unpersist()
         finally:
             classified.unpersist()
 

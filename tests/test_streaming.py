@@ -258,3 +258,9 @@ def test_finish_reports_the_open_windows_once(spark, sf001, scratch):
     streamed = sinks.read_batches(spark, out)
     assert streamed.count() > before
     assert_same_rows(streamed.drop("batch_id"), socket_reports.trending_hashtags(spark, sf001).toPandas())
+
+
+def test_continuous_ingest_equals_batch(spark, sf001):
+    from hashtide.plans import continuous
+
+    assert_same_rows(continuous.ingest_feed_lines(spark, sf001), feed_jobs.ingest_feed_lines(spark, sf001).toPandas())
