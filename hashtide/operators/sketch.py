@@ -55,11 +55,6 @@ def running_max_rank(df: DataFrame, order_col: str, rank_col: str, out_col: str)
     return attached.withColumn(out_col, F.greatest(*levels).cast("int")).drop("_first_reach")
 
 
-def fm_per_group(df: DataFrame, group_cols: list[str], token_col: str, rank_name: str = "_max_rank") -> DataFrame:
-    """Max rank per group: ``group_cols..., rank_name``."""
-    return df.groupBy(*group_cols).agg(max_rank(token_col).alias(rank_name))
-
-
 def estimate(rank: Column | str) -> Column:
     """Estimate from a maximum rank."""
     return fm_estimate(rank)

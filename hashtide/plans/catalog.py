@@ -80,7 +80,7 @@ REPORTS: dict[str, Report] = {
     "feed_reject_summary": feed_jobs.feed_reject_summary,
     "parse_feed_posts": feed_jobs.parse_feed_posts,
     "ingest_feed_lines": continuous.ingest_feed_lines,
-    "publish_feed_messages": feed_jobs.publish_feed_messages,
+    "publish_feed_messages": continuous.publish_feed_messages,
     "feed_to_trending_hashtags": continuous.feed_to_trending_hashtags,
     "feed_to_batch_top_words": continuous.feed_to_batch_top_words,
 }

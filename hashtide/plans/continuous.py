@@ -147,3 +147,20 @@ def ingest_feed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     lines = read_landed_stream(spark, table_dir, "feed_lines")
     _await(jobs.start_ingest(lines, f"{out}_text", f"{out}_quarantine", ckpt, posts_dir=out, trigger=AVAILABLE_NOW))
     return _reported(spark, out)
+
+
+def publish_feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Relay the subscribed ASCII feed posts as keyless messages, quarantining rejects.
+
+    The registered run delivers each micro-batch's messages to a per-batch folder, written
+    once per batch id; pass ``lambda df, _: sinks.write_kafka_batch(df, servers, "feed.posts")``
+    to :func:`hashtide.streaming.jobs.start_publish` to send them to the topic instead.
+    """
+    out, ckpt = _folders(spark, "publish_feed_messages")
+    lines = read_landed_stream(spark, table_dir, "feed_lines")
+
+    def deliver(messages: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_parquet(messages, out, batch_id)
+
+    _await(jobs.start_publish(lines, f"{out}_quarantine", ckpt, deliver, trigger=AVAILABLE_NOW))
+    return _reported(spark, out)

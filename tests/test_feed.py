@@ -8,6 +8,8 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from hashtide.operators import feed
 from hashtide.plans import feed_jobs
 from hashtide.sources import tables
@@ -148,3 +150,15 @@ def test_hand_made_lines(spark):
     assert texts == {1: "hi #a", 2: "café #b", 3: "b"}
     for i, v, s in rows:
         assert classify(v)[0] == s
+
+
+def test_raw_feed_files_read_and_classify(spark, tmp_path):
+    from hashtide.sources import files
+
+    # Made-up feed lines landed as a text file.
+    path = tmp_path / "feed"
+    path.mkdir()
+    (path / "part-0.json").write_text('{"text":"hi #a","lang":"en"}\n\n{"text":5}\n', encoding="utf-8")
+    raw = files.read_feed_files(spark, str(path)).withColumn("line_id", F.monotonically_increasing_id())
+    statuses = sorted(r.status for r in feed.classify(raw).select("status").collect())
+    assert statuses == ["accepted", "malformed_json", "non_string_text"]

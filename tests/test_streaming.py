@@ -264,3 +264,9 @@ def test_continuous_ingest_equals_batch(spark, sf001):
     from hashtide.plans import continuous
 
     assert_same_rows(continuous.ingest_feed_lines(spark, sf001), feed_jobs.ingest_feed_lines(spark, sf001).toPandas())
+
+
+def test_continuous_publish_equals_batch(spark, sf001):
+    from hashtide.plans import continuous
+
+    assert_same_rows(continuous.publish_feed_messages(spark, sf001), feed_jobs.publish_feed_messages(spark, sf001).toPandas())
