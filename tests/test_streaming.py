@@ -270,3 +270,58 @@ def test_continuous_publish_equals_batch(spark, sf001):
     from hashtide.plans import continuous
 
     assert_same_rows(continuous.publish_feed_messages(spark, sf001), feed_jobs.publish_feed_messages(spark, sf001).toPandas())
+
+
+def _land_lines(spark, folder, name, rows):
+    """Land hand-made socket lines (seconds after an epoch, text) as one Parquet file."""
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(t0 + dt.timedelta(seconds=s), v) for s, v in rows], "arrived_at timestamp, value string")
+    df.coalesce(1).write.parquet(f"{folder}/_staging_{name}")
+    part = next(p for p in os.listdir(f"{folder}/_staging_{name}") if p.endswith(".parquet"))
+    os.link(f"{folder}/_staging_{name}/{part}", f"{folder}/{name}.parquet")
+    return t0
+
+
+def _fm_estimate(tags):
+    import hashlib
+
+    def rank(tag):
+        h = int.from_bytes(hashlib.md5(tag.encode("utf-8")).digest()[:4], "big")
+        return 32 if h == 0 else (h & -h).bit_length() - 1
+
+    return 2 ** max(rank(t) for t in tags)
+
+
+def test_restart_with_late_and_empty_input(spark, scratch):
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    report, totals, fm = f"{scratch}/report", f"{scratch}/totals", f"{scratch}/fm"
+    runs = [
+        [(1, "spark #a #a"), (9, "#b  x#y"), (10, "#A #a,"), (10, "#b"), (29, "no tags")],
+        [(30, "#é #a"), (75, "#c")],
+        [(5, "#late"), (200, "flush")],
+    ]
+    expected_ends = [[10, 20], [30, 40, 50, 60], [80, 90, 100]]
+    # The since-start estimate has no window, so the late line's hashtag counts too.
+    expected_fm_running = [4, 8, _fm_estimate(["#a", "#b", "x#y", "#A", "#a,", "#é", "#c", "#late"])]
+    expected_a = [2, 3, 3]
+    for i, rows in enumerate(runs):
+        t0 = _land_lines(spark, src, f"run{i}", rows)
+        def stream():
+            return read_table_stream(spark, src, "socket_lines")
+        run(jobs.start_hashtag_report(stream(), report, f"{scratch}/ckpt-report", trigger=AVAILABLE_NOW))
+        run(jobs.start_running_totals(stream(), totals, f"{scratch}/ckpt-totals", trigger=AVAILABLE_NOW))
+        run(jobs.start_fm_running(stream(), fm, f"{scratch}/ckpt-fm", trigger=AVAILABLE_NOW))
+        emitted = sinks.read_batches(spark, report).toPandas()
+        ends = sorted({int((e - t0).total_seconds()) for e in emitted.window_end})
+        assert ends == sum(expected_ends[: i + 1], [])
+        assert sinks.read_batches(spark, fm).orderBy(F.desc("batch_id")).first().fm_running == expected_fm_running[i]
+        latest = {r.hashtag: r.total for r in jobs.latest_totals(spark, totals, "hashtag").collect()}
+        assert latest["#a"] == expected_a[i]
+    # The late line arrived after its windows had closed: it is in the running totals but in no window.
+    assert "#late" not in set(emitted.hashtag)
+    assert latest["#late"] == 1
+    final = emitted[emitted.window_end == t0 + __import__("datetime").timedelta(seconds=100)]
+    assert list(final.hashtag) == ["#c"] and list(final.fm_window) == [8] and list(final.fm_running) == [8]
