@@ -47,46 +47,51 @@ def subscribed(doc):
     return doc.get("lang") == "en" and (in_box or "#" in doc["text"])
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+def table_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def lines(spark, sf001):
-    return tables.feed_lines(spark, sf001).toPandas()
+def lines(spark, table_dir):
+    return tables.feed_lines(spark, table_dir).toPandas()
 
 
-def test_accepted_and_rejected_partition_the_input(spark, sf001, lines):
-    accepted = feed_jobs.extract_text(spark, sf001).toPandas()
-    rejected = feed_jobs.rejected_records(spark, sf001).toPandas()
+def test_accepted_and_rejected_partition_the_input(spark, table_dir, lines):
+    accepted = feed_jobs.extract_text(spark, table_dir).toPandas()
+    rejected = feed_jobs.rejected_records(spark, table_dir).toPandas()
     assert set(accepted.line_id).isdisjoint(rejected.line_id)
     assert sorted(list(accepted.line_id) + list(rejected.line_id)) == sorted(lines.line_id)
 
 
-def test_extract_text_matches_python(spark, sf001, lines):
+def test_extract_text_matches_python(spark, table_dir, lines):
     expected = {}
     for row in lines.itertuples():
         status, doc = classify(row.value)
         if status == "accepted":
             expected[row.line_id] = doc["text"]
-    got = dict(feed_jobs.extract_text(spark, sf001).toPandas().itertuples(index=False))
+    got = dict(feed_jobs.extract_text(spark, table_dir).toPandas().itertuples(index=False))
     assert got == expected
 
 
-def test_rejected_reasons_match_python(spark, sf001, lines):
+def test_rejected_reasons_match_python(spark, table_dir, lines):
     expected = {}
     for row in lines.itertuples():
         status, _ = classify(row.value)
         if status != "accepted":
             expected[row.line_id] = (row.value, status)
-    got = {r.line_id: (r.value, r.reason) for r in feed_jobs.rejected_records(spark, sf001).toPandas().itertuples()}
+    got = {r.line_id: (r.value, r.reason) for r in feed_jobs.rejected_records(spark, table_dir).toPandas().itertuples()}
     assert got == expected
     assert set(r for _, r in got.values()) <= set(feed.REASONS)
 
 
-def test_reject_summary_counts_add_up(spark, sf001, lines):
-    s = feed_jobs.feed_reject_summary(spark, sf001).toPandas()
+def test_reject_summary_counts_add_up(spark, table_dir, lines):
+    s = feed_jobs.feed_reject_summary(spark, table_dir).toPandas()
     assert int(s[["accepted", *feed.REASONS]].sum().sum()) == len(lines)
 
 
-def test_parse_feed_posts_matches_python(spark, sf001, lines):
-    got = {r.line_id: r for r in feed_jobs.parse_feed_posts(spark, sf001).toPandas().itertuples()}
+def test_parse_feed_posts_matches_python(spark, table_dir, lines):
+    got = {r.line_id: r for r in feed_jobs.parse_feed_posts(spark, table_dir).toPandas().itertuples()}
     n = 0
     for row in lines.itertuples():
         status, doc = classify(row.value)
@@ -109,7 +114,7 @@ def test_parse_feed_posts_matches_python(spark, sf001, lines):
     assert n == len(got)
 
 
-def test_ingest_and_publish_match_python(spark, sf001, lines):
+def test_ingest_and_publish_match_python(spark, table_dir, lines):
     ingest, publish = {}, {}
     for row in lines.itertuples():
         status, doc = classify(row.value)
@@ -117,9 +122,9 @@ def test_ingest_and_publish_match_python(spark, sf001, lines):
             ingest[row.line_id] = doc["text"]
             if doc["text"].isascii():
                 publish[row.line_id] = doc["text"].encode("ascii")
-    got_ingest = dict(feed_jobs.ingest_feed_lines(spark, sf001).toPandas().itertuples(index=False))
+    got_ingest = dict(feed_jobs.ingest_feed_lines(spark, table_dir).toPandas().itertuples(index=False))
     assert got_ingest == ingest
-    pub = feed_jobs.publish_feed_messages(spark, sf001).toPandas()
+    pub = feed_jobs.publish_feed_messages(spark, table_dir).toPandas()
     assert pub.msg_key.isna().all()
     assert {r.line_id: bytes(r.msg_value) for r in pub.itertuples()} == publish
 
