@@ -38,6 +38,7 @@ REPORTS: dict[str, Report] = {
     "running_word_totals": continuous.running_word_totals,
     "running_hashtag_history": socket_reports.running_hashtag_history,
     "top_hashtags_since_start": socket_reports.top_hashtags_since_start,
+    "rising_hashtags": socket_reports.rising_hashtags,
     # stored posts, by event time
     "split_lines": post_reports.split_lines,
     "top_hashtags_overall": post_reports.top_hashtags_overall,

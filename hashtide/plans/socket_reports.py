@@ -246,3 +246,24 @@ def console_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     from hashtide.sources.console import report_lines
 
     return report_lines(trending_hashtags(spark, table_dir), "hashtag", "hashtag_count", "Top 10 Hashtags")
+
+
+def rising_hashtags(spark: SparkSession, table_dir: str, k: int = ranking.TOP_K) -> DataFrame:
+    """Per sliding window, the hashtags whose count grew most over the window 10 s earlier.
+
+    ``growth = hashtag_count - previous_count`` (zero when the hashtag was absent before);
+    only growing hashtags rank, by growth descending, then hashtag ascending. The previous
+    window is joined on (window end, hashtag), a key without hot spots: a popular hashtag
+    is one row per window on each side.
+    """
+    counts = materialize(hashtag_window_counts(tables.socket_lines(spark, table_dir)))
+    step = F.expr(f"INTERVAL {windows.SLIDE_SECONDS} SECONDS")
+    previous = counts.select(
+        (F.col("window_end") + step).alias("window_end"), "hashtag", F.col("hashtag_count").alias("previous_count")
+    )
+    joined = counts.join(previous, ["window_end", "hashtag"], "left").withColumn(
+        "previous_count", F.coalesce("previous_count", F.lit(0)).cast("bigint")
+    )
+    growing = joined.withColumn("growth", F.col("hashtag_count") - F.col("previous_count")).filter(F.col("growth") > 0)
+    top = ranking.top_k_per_group(growing, ["window_end"], "growth", "hashtag", k)
+    return top.select("window_start", "window_end", "hashtag", "hashtag_count", "previous_count", "growth", "rank")
