@@ -1,9 +1,10 @@
 """Reports run as continuous jobs over the landed tables, to the end of the input.
 
 Each function replays a landed table as a stream with its declared schema, runs the
-checkpointed job until the input is consumed (``availableNow``), reports the windows still
-open at the end from the job's state (see :func:`hashtide.streaming.jobs.finish`) and
-returns everything the job reported. Work folders are new for every run, under the
+checkpointed job until the input is consumed (``availableNow``, see
+:func:`hashtide.streaming.jobs.replay`), reports the windows still open at the end from the
+job's state (see :func:`hashtide.streaming.jobs.finish`) and returns everything the job
+reported. Work folders are new for every run, under the
 session's checkpoint root. The results equal the batch reports of the same names in
 :mod:`socket_reports`, :mod:`topic_reports`, :mod:`post_reports` and :mod:`feed_jobs`.
 """
@@ -39,7 +40,9 @@ def _trending(spark: SparkSession, table_dir: str, hashtags_only: bool) -> DataF
     key, count = ("hashtag", "hashtag_count") if hashtags_only else ("word", "word_count")
     out, ckpt = _folders(spark, f"trending_{key}s")
     lines = read_landed_stream(spark, table_dir, "socket_lines")
-    _await(jobs.start_trending(lines, out, ckpt, hashtags_only=hashtags_only, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_trending(lines, out, ckpt, hashtags_only=hashtags_only, trigger=AVAILABLE_NOW)
+    _await(query)
     jobs.finish(spark, ckpt, out, jobs.RankWindows(out, key, count), [key], count)
     return _reported(spark, out)
 
@@ -58,7 +61,9 @@ def hashtag_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sliding top-10 hashtags with window and running Flajolet-Martin estimates (stream)."""
     out, ckpt = _folders(spark, "hashtag_report")
     lines = read_landed_stream(spark, table_dir, "socket_lines")
-    _await(jobs.start_hashtag_report(lines, out, ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_hashtag_report(lines, out, ckpt, trigger=AVAILABLE_NOW)
+    _await(query)
     jobs.finish(spark, ckpt, out, jobs.HashtagReport(out), ["hashtag"], "hashtag_count")
     return _reported(spark, out)
 
@@ -67,7 +72,9 @@ def batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top-10 words of every 2 s batch of the posts topic, from the earliest offset (stream)."""
     out, ckpt = _folders(spark, "batch_top_words")
     messages = read_landed_stream(spark, table_dir, "kafka_messages")
-    _await(jobs.start_batch_top_words(messages, out, ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_batch_top_words(messages, out, ckpt, trigger=AVAILABLE_NOW)
+    _await(query)
     jobs.finish(spark, ckpt, out, jobs.RankWindows(out, "word", "word_count", "batch_end"), ["word"], "word_count",
                 "batch_start", "batch_end")
     return _reported(spark, out)
@@ -77,7 +84,9 @@ def kafka_trending_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sliding 30 s, every 10 s, top-10 words of the posts topic (stream)."""
     out, ckpt = _folders(spark, "kafka_trending_words")
     messages = read_landed_stream(spark, table_dir, "kafka_messages")
-    _await(jobs.start_topic_trending(messages, out, ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_topic_trending(messages, out, ckpt, trigger=AVAILABLE_NOW)
+    _await(query)
     jobs.finish(spark, ckpt, out, jobs.RankWindows(out, "word", "word_count"), ["word"], "word_count")
     return _reported(spark, out)
 
@@ -86,7 +95,9 @@ def _running_totals(spark: SparkSession, table_dir: str, hashtags_only: bool) ->
     key = "hashtag" if hashtags_only else "word"
     out, ckpt = _folders(spark, f"running_{key}_totals")
     lines = read_landed_stream(spark, table_dir, "socket_lines")
-    _await(jobs.start_running_totals(lines, out, ckpt, hashtags_only=hashtags_only, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_running_totals(lines, out, ckpt, hashtags_only=hashtags_only, trigger=AVAILABLE_NOW)
+    _await(query)
     return jobs.latest_totals(spark, out, key)
 
 
@@ -105,7 +116,9 @@ def stream_trending_hashtags_late(spark: SparkSession, table_dir: str) -> DataFr
     out, ckpt = _folders(spark, "stream_trending_hashtags_late")
     dropped = f"{out}_dropped"
     posts = read_landed_stream(spark, table_dir, "posts")
-    _await(*jobs.start_late_trending(posts, out, dropped, ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        queries = jobs.start_late_trending(posts, out, dropped, ckpt, trigger=AVAILABLE_NOW)
+    _await(*queries)
     jobs.finish(spark, f"{ckpt}/windows", out, jobs.RankWindows(out, "hashtag", "hashtag_count"), ["hashtag"],
                 "hashtag_count")
     return _reported(spark, out)
@@ -115,7 +128,9 @@ def feed_to_trending_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw feed lines to sliding top-10 hashtags by landing time, rejects quarantined (stream)."""
     out, ckpt = _folders(spark, "feed_to_trending_hashtags")
     lines = read_landed_stream(spark, table_dir, "feed_lines")
-    _await(*jobs.start_feed_trending(lines, out, f"{out}_quarantine", ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        queries = jobs.start_feed_trending(lines, out, f"{out}_quarantine", ckpt, trigger=AVAILABLE_NOW)
+    _await(*queries)
     jobs.finish(spark, f"{ckpt}/windows", out, jobs.RankWindows(out, "hashtag", "hashtag_count"), ["hashtag"],
                 "hashtag_count")
     return _reported(spark, out)
@@ -125,7 +140,9 @@ def feed_to_batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw feed lines to top-10 words per 2 s landing batch of the relayed ASCII posts (stream)."""
     out, ckpt = _folders(spark, "feed_to_batch_top_words")
     lines = read_landed_stream(spark, table_dir, "feed_lines")
-    _await(*jobs.start_feed_batch_top_words(lines, out, f"{out}_quarantine", ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        queries = jobs.start_feed_batch_top_words(lines, out, f"{out}_quarantine", ckpt, trigger=AVAILABLE_NOW)
+    _await(*queries)
     jobs.finish(spark, f"{ckpt}/batches", out, jobs.RankWindows(out, "word", "word_count", "batch_end"), ["word"],
                 "word_count", "batch_start", "batch_end")
     return _reported(spark, out)
@@ -135,7 +152,9 @@ def fm_running_estimates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running Flajolet-Martin estimate of distinct hashtags after each window (stream)."""
     out, ckpt = _folders(spark, "fm_running_estimates")
     lines = read_landed_stream(spark, table_dir, "socket_lines")
-    _await(jobs.start_fm_estimates(lines, out, ckpt, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_fm_estimates(lines, out, ckpt, trigger=AVAILABLE_NOW)
+    _await(query)
     jobs.finish(spark, ckpt, out, jobs.FmEstimates(out), [], "_rank")
     return _reported(spark, out).select("window_end", "fm_running")
 
@@ -145,7 +164,9 @@ def ingest_feed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     text as newline-terminated UTF-8 lines, and return those posts' ``line_id, text``."""
     out, ckpt = _folders(spark, "ingest_feed_lines")
     lines = read_landed_stream(spark, table_dir, "feed_lines")
-    _await(jobs.start_ingest(lines, f"{out}_text", f"{out}_quarantine", ckpt, posts_dir=out, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_ingest(lines, f"{out}_text", f"{out}_quarantine", ckpt, posts_dir=out, trigger=AVAILABLE_NOW)
+    _await(query)
     return _reported(spark, out)
 
 
@@ -162,5 +183,7 @@ def publish_feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     def deliver(messages: DataFrame, batch_id: int) -> None:
         sinks.write_batch_parquet(messages, out, batch_id)
 
-    _await(jobs.start_publish(lines, f"{out}_quarantine", ckpt, deliver, trigger=AVAILABLE_NOW))
+    with jobs.replay(spark):
+        query = jobs.start_publish(lines, f"{out}_quarantine", ckpt, deliver, trigger=AVAILABLE_NOW)
+    _await(query)
     return _reported(spark, out)

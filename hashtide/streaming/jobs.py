@@ -13,6 +13,8 @@ the last windows wait for the next rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,27 @@ from hashtide.sources.schemas import TABLE_SCHEMAS
 from hashtide.streaming import sinks
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+_IDLE_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def replay(spark: SparkSession):
+    """Start queries for a bounded replay: micro-batches only when new data arrives.
+
+    Normally a query runs an extra micro-batch whenever the watermark moves, to emit the
+    windows it closed. A replay that ends with :func:`finish` does not need it: the windows
+    still in state are reported at the end. Queries capture the setting when they start, so
+    it is restored as soon as the block ends.
+    """
+    previous = spark.conf.get(_IDLE_BATCHES_CONF, None)
+    spark.conf.set(_IDLE_BATCHES_CONF, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_IDLE_BATCHES_CONF)
+        else:
+            spark.conf.set(_IDLE_BATCHES_CONF, previous)
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
