@@ -167,3 +167,14 @@ def test_stored_filters_match_rule(spark):
         got.setdefault(r.filter_id, []).append(r.post_id)
     got = {k: sorted(v) for k, v in got.items()}
     assert got == {1: [1, 2, 5, 6], 2: [5], 3: list(range(1, 10)), 4: list(range(1, 10)), 5: [4, 8]}
+
+
+def test_text_lines_round_trip(spark, tmp_path):
+    from hashtide.sources import files
+
+    texts = ["a\r\nb", "a\n", "a\n\nb", "a\r", "", "x\ry", "plain", "tab\there", "é #a", None, "a\r\r"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    files.write_lines(df, "text", str(tmp_path / "lines"))
+    read_back = sorted(r.line for r in files.read_lines(spark, str(tmp_path / "lines")).collect())
+    expected = sorted(r.line for r in tokens.split_lines(df, "text").collect())
+    assert read_back == expected
