@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hashtide.functions.time import bucket_end
 
 STEP_SECONDS = 10
+# Block sizes, in steps, whose top-k totals give lower bounds for the since-start ranking.
+FLOOR_BLOCK_STEPS = (1, 6, 60, 360)
 
 
 def totals(df: DataFrame, key_col: str, key_name: str, total_name: str = "total") -> DataFrame:
@@ -48,8 +50,8 @@ def top_since_start(
     total of its latest history row at or before ``s``. Exact, without a steps x keys grid:
 
     1. Totals only grow, so at every step ``s`` the k-th best total is at least ``floor(s)``:
-       the running maximum, over steps ``u <= s``, of the k-th best total among the keys
-       updated at ``u``.
+       the running maximum, over blocks of 1, 6, 60 and 360 steps ending at or before ``s``,
+       of the k-th best latest total among the keys updated within the block.
     2. A history row can place in the top k only while it is its key's latest row and its
        total is at least the floor. It is expanded over those steps only: from its own step
        until the key's next update, or until the floor first exceeds its total (an as-of
@@ -65,11 +67,22 @@ def top_since_start(
     along = Window.partitionBy(key_name).orderBy("step_end")
     rows = history.select("step_end", key_name, "total").withColumn("_next", F.lead("step_end").over(along))
 
-    kth = (
-        top_k_per_group(rows, ["step_end"], "total", key_name, k, "_r")
-        .filter(F.col("_r") == k)
-        .select("step_end", F.col("total").alias("_kth"))
-    )
+    # Floors from blocks of several sizes: the keys updated within a block, at their latest
+    # totals in it, bound the k-th best total at every step from the block's end on.
+    step_us = step_s * 1_000_000
+    floor_rows = None
+    for steps_per_block in FLOOR_BLOCK_STEPS:
+        size = F.lit(steps_per_block * step_us).cast("bigint")
+        us = F.unix_micros("step_end")
+        block_end = F.timestamp_micros(us + F.pmod(size - F.pmod(us, size), size))
+        latest = rows.groupBy(block_end.alias("step_end"), key_name).agg(F.max("total").alias("total"))
+        kth = (
+            top_k_per_group(latest, ["step_end"], "total", key_name, k, "_r")
+            .filter(F.col("_r") == k)
+            .select("step_end", F.col("total").alias("_kth"))
+        )
+        floor_rows = kth if floor_rows is None else floor_rows.unionByName(kth)
+    kth = floor_rows.groupBy("step_end").agg(F.max("_kth").alias("_kth"))
     spark = history.sparkSession
     steps = spark.range(1).select(F.explode(F.sequence(first_step, last_step, step)).alias("step_end"))
     # One row per step: the running floor.
