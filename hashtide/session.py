@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -43,8 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="hashtide-")
         spark.conf.set(LOCAL_ROOT_CONF, root)
     root = root.rstrip("/")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    except PySparkNotImplementedError:
+        # Sessions without a local SparkContext (Spark Connect) checkpoint on the server.
+        pass
     return root
 
 

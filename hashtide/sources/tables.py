@@ -26,6 +26,14 @@ SPREAD_KEYS = {
 }
 
 
+def core_count(spark: SparkSession) -> int | None:
+    """Cores of the session's cluster, or None where the session cannot tell (Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except PySparkNotImplementedError:
+        return None
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-repartition ``df`` over all cores when its scan has fewer splits than cores.
 
@@ -34,13 +42,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     cheap next to that. A widely split input (the normal case on a cluster) is returned
     unchanged. Filters and column pruning still reach the scan below the exchange.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
+    cores = core_count(df.sparkSession)
+    if cores is None:
         # Sessions without RDD access (Spark Connect) keep the scan's own splits.
         return df
-    if splits >= cores:
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
 

@@ -83,7 +83,7 @@ def read_landed_stream(
     single file. When the landing holds fewer files than there are cores, each micro-batch is
     hash-spread over the cores before its texts are exploded into tokens.
     """
-    from hashtide.sources.tables import SPREAD_KEYS, table_path
+    from hashtide.sources.tables import SPREAD_KEYS, core_count, table_path
 
     path = table_path(table_dir, name)
     files = spark.read.parquet(path).inputFiles()
@@ -92,8 +92,8 @@ def read_landed_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir) if single else reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
+    cores = core_count(spark)
     key = SPREAD_KEYS.get(name)
-    if key and len(files) < cores:
+    if key and cores and len(files) < cores:
         stream = stream.repartition(cores, key)
     return stream
