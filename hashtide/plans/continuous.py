@@ -11,6 +11,7 @@ session's checkpoint root. The results equal the batch reports of the same names
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hashtide.session import work_dir
@@ -32,8 +33,22 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{work}/out", f"{work}/checkpoint"
 
 
-def _reported(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, out).drop("batch_id")
+# Columns of what the stream runs report, used when a run reports nothing at all.
+RANKED_WINDOWS = "window_start timestamp, window_end timestamp, {key} string, {count} bigint, rank bigint"
+RANKED_BATCHES = "batch_start timestamp, batch_end timestamp, {key} string, {count} bigint, rank bigint"
+HASHTAG_REPORT = RANKED_WINDOWS.format(key="hashtag", count="hashtag_count") + ", fm_window bigint, fm_running bigint"
+FM_ESTIMATES = "window_start timestamp, window_end timestamp, fm_window bigint, fm_running bigint"
+TOTALS = "{key} string, total bigint"
+INGESTED = "line_id bigint, text string"
+MESSAGES = "line_id bigint, msg_key binary, msg_value binary"
+
+
+def _reported(spark: SparkSession, out: str, columns: str) -> DataFrame:
+    """Everything the run reported; an empty result with ``columns`` when it reported nothing."""
+    try:
+        return sinks.read_batches(spark, out).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], columns)
 
 
 def _trending(spark: SparkSession, table_dir: str, hashtags_only: bool) -> DataFrame:
@@ -44,7 +59,7 @@ def _trending(spark: SparkSession, table_dir: str, hashtags_only: bool) -> DataF
         query = jobs.start_trending(lines, out, ckpt, hashtags_only=hashtags_only, trigger=AVAILABLE_NOW)
     _await(query)
     jobs.finish(spark, ckpt, out, jobs.RankWindows(out, key, count), [key], count)
-    return _reported(spark, out)
+    return _reported(spark, out, RANKED_WINDOWS.format(key=key, count=count))
 
 
 def trending_words(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -65,7 +80,7 @@ def hashtag_report(spark: SparkSession, table_dir: str) -> DataFrame:
         query = jobs.start_hashtag_report(lines, out, ckpt, trigger=AVAILABLE_NOW)
     _await(query)
     jobs.finish(spark, ckpt, out, jobs.HashtagReport(out), ["hashtag"], "hashtag_count")
-    return _reported(spark, out)
+    return _reported(spark, out, HASHTAG_REPORT)
 
 
 def batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -77,7 +92,7 @@ def batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     _await(query)
     jobs.finish(spark, ckpt, out, jobs.RankWindows(out, "word", "word_count", "batch_end"), ["word"], "word_count",
                 "batch_start", "batch_end")
-    return _reported(spark, out)
+    return _reported(spark, out, RANKED_BATCHES.format(key="word", count="word_count"))
 
 
 def kafka_trending_words(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -88,7 +103,7 @@ def kafka_trending_words(spark: SparkSession, table_dir: str) -> DataFrame:
         query = jobs.start_topic_trending(messages, out, ckpt, trigger=AVAILABLE_NOW)
     _await(query)
     jobs.finish(spark, ckpt, out, jobs.RankWindows(out, "word", "word_count"), ["word"], "word_count")
-    return _reported(spark, out)
+    return _reported(spark, out, RANKED_WINDOWS.format(key="word", count="word_count"))
 
 
 def _running_totals(spark: SparkSession, table_dir: str, hashtags_only: bool) -> DataFrame:
@@ -98,7 +113,10 @@ def _running_totals(spark: SparkSession, table_dir: str, hashtags_only: bool) ->
     with jobs.replay(spark):
         query = jobs.start_running_totals(lines, out, ckpt, hashtags_only=hashtags_only, trigger=AVAILABLE_NOW)
     _await(query)
-    return jobs.latest_totals(spark, out, key)
+    try:
+        return jobs.latest_totals(spark, out, key)
+    except AnalysisException:
+        return spark.createDataFrame([], TOTALS.format(key=key))
 
 
 def running_hashtag_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,7 +139,7 @@ def stream_trending_hashtags_late(spark: SparkSession, table_dir: str) -> DataFr
     _await(*queries)
     jobs.finish(spark, f"{ckpt}/windows", out, jobs.RankWindows(out, "hashtag", "hashtag_count"), ["hashtag"],
                 "hashtag_count")
-    return _reported(spark, out)
+    return _reported(spark, out, RANKED_WINDOWS.format(key="hashtag", count="hashtag_count"))
 
 
 def feed_to_trending_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -133,7 +151,7 @@ def feed_to_trending_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
     _await(*queries)
     jobs.finish(spark, f"{ckpt}/windows", out, jobs.RankWindows(out, "hashtag", "hashtag_count"), ["hashtag"],
                 "hashtag_count")
-    return _reported(spark, out)
+    return _reported(spark, out, RANKED_WINDOWS.format(key="hashtag", count="hashtag_count"))
 
 
 def feed_to_batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -145,7 +163,7 @@ def feed_to_batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     _await(*queries)
     jobs.finish(spark, f"{ckpt}/batches", out, jobs.RankWindows(out, "word", "word_count", "batch_end"), ["word"],
                 "word_count", "batch_start", "batch_end")
-    return _reported(spark, out)
+    return _reported(spark, out, RANKED_BATCHES.format(key="word", count="word_count"))
 
 
 def fm_running_estimates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -156,7 +174,7 @@ def fm_running_estimates(spark: SparkSession, table_dir: str) -> DataFrame:
         query = jobs.start_fm_estimates(lines, out, ckpt, trigger=AVAILABLE_NOW)
     _await(query)
     jobs.finish(spark, ckpt, out, jobs.FmEstimates(out), [], "_rank")
-    return _reported(spark, out).select("window_end", "fm_running")
+    return _reported(spark, out, FM_ESTIMATES).select("window_end", "fm_running")
 
 
 def ingest_feed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -167,7 +185,7 @@ def ingest_feed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     with jobs.replay(spark):
         query = jobs.start_ingest(lines, f"{out}_text", f"{out}_quarantine", ckpt, posts_dir=out, trigger=AVAILABLE_NOW)
     _await(query)
-    return _reported(spark, out)
+    return _reported(spark, out, INGESTED)
 
 
 def publish_feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -186,4 +204,4 @@ def publish_feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     with jobs.replay(spark):
         query = jobs.start_publish(lines, f"{out}_quarantine", ckpt, deliver, trigger=AVAILABLE_NOW)
     _await(query)
-    return _reported(spark, out)
+    return _reported(spark, out, MESSAGES)

@@ -325,3 +325,17 @@ def test_restart_with_late_and_empty_input(spark, scratch):
     assert latest["#late"] == 1
     final = emitted[emitted.window_end == t0 + __import__("datetime").timedelta(seconds=100)]
     assert list(final.hashtag) == ["#c"] and list(final.fm_window) == [8] and list(final.fm_running) == [8]
+
+
+def test_stream_runs_with_nothing_to_report(spark, scratch):
+    from hashtide.plans import continuous
+
+    # Made-up landing with lines that hold no hashtag.
+    land_dir = f"{scratch}/tables"
+    os.makedirs(land_dir)
+    _land_lines(spark, land_dir, "socket_lines", [(1, "no tags here"), (50, "still none")])
+    assert continuous.trending_hashtags(spark, land_dir).count() == 0
+    assert continuous.hashtag_report(spark, land_dir).columns[-2:] == ["fm_window", "fm_running"]
+    assert continuous.fm_running_estimates(spark, land_dir).count() == 0
+    assert continuous.running_hashtag_totals(spark, land_dir).count() == 0
+    assert continuous.trending_words(spark, land_dir).count() > 0
