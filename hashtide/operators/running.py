@@ -67,22 +67,28 @@ def top_since_start(
     along = Window.partitionBy(key_name).orderBy("step_end")
     rows = history.select("step_end", key_name, "total").withColumn("_next", F.lead("step_end").over(along))
 
-    # Floors from blocks of several sizes: the keys updated within a block, at their latest
-    # totals in it, bound the k-th best total at every step from the block's end on.
+    # Floors from blocks of several sizes, all in one pass: the keys updated within a block,
+    # at their latest totals in it, bound the k-th best total at every step from the block's
+    # end on.
     step_us = step_s * 1_000_000
-    floor_rows = None
-    for steps_per_block in FLOOR_BLOCK_STEPS:
-        size = F.lit(steps_per_block * step_us).cast("bigint")
-        us = F.unix_micros("step_end")
-        block_end = F.timestamp_micros(us + F.pmod(size - F.pmod(us, size), size))
-        latest = rows.groupBy(block_end.alias("step_end"), key_name).agg(F.max("total").alias("total"))
-        kth = (
-            top_k_per_group(latest, ["step_end"], "total", key_name, k, "_r")
-            .filter(F.col("_r") == k)
-            .select("step_end", F.col("total").alias("_kth"))
-        )
-        floor_rows = kth if floor_rows is None else floor_rows.unionByName(kth)
-    kth = floor_rows.groupBy("step_end").agg(F.max("_kth").alias("_kth"))
+    us = F.unix_micros("step_end")
+    block_ends = F.array(
+        *[
+            F.struct(
+                F.lit(size).alias("_size"),
+                F.timestamp_micros(us + F.pmod(F.lit(size * step_us) - F.pmod(us, F.lit(size * step_us)), F.lit(size * step_us))).alias("_end"),
+            )
+            for size in FLOOR_BLOCK_STEPS
+        ]
+    )
+    in_blocks = rows.select(F.inline(block_ends), key_name, "total")
+    latest = in_blocks.groupBy("_size", "_end", key_name).agg(F.max("total").alias("total"))
+    kth = (
+        top_k_per_group(latest, ["_size", "_end"], "total", key_name, k, "_r")
+        .filter(F.col("_r") == k)
+        .groupBy(F.col("_end").alias("step_end"))
+        .agg(F.max("total").alias("_kth"))
+    )
     spark = history.sparkSession
     steps = spark.range(1).select(F.explode(F.sequence(first_step, last_step, step)).alias("step_end"))
     # One row per step: the running floor.
