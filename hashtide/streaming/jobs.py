@@ -28,26 +28,40 @@ from hashtide.streaming import sinks
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 _IDLE_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
 def replay(spark: SparkSession):
-    """Start queries for a bounded replay: micro-batches only when new data arrives.
+    """Start queries for a bounded replay on a fresh checkpoint.
 
-    Normally a query runs an extra micro-batch whenever the watermark moves, to emit the
-    windows it closed. A replay that ends with :func:`finish` does not need it: the windows
-    still in state are reported at the end. Queries capture the setting when they start, so
-    it is restored as soon as the block ends.
+    * Micro-batches run only when new data arrives. Normally a query runs an extra batch
+      whenever the watermark moves, to emit the windows it closed; a replay that ends with
+      :func:`finish` reports the windows still in state at the end instead.
+    * The number of state partitions, which a checkpoint fixes for good, is at most the
+      cluster's core count: one state store per core, however large the session's default.
+
+    Queries capture both settings when they start, so they are restored as soon as the
+    block ends.
     """
-    previous = spark.conf.get(_IDLE_BATCHES_CONF, None)
-    spark.conf.set(_IDLE_BATCHES_CONF, "false")
+    from hashtide.sources.tables import core_count
+
+    settings = {_IDLE_BATCHES_CONF: "false"}
+    cores = core_count(spark)
+    current = int(spark.conf.get(_PARTITIONS_CONF))
+    if cores and current > cores:
+        settings[_PARTITIONS_CONF] = str(cores)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_IDLE_BATCHES_CONF)
-        else:
-            spark.conf.set(_IDLE_BATCHES_CONF, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
