@@ -39,6 +39,7 @@ REPORTS: dict[str, Report] = {
     "running_hashtag_history": socket_reports.running_hashtag_history,
     "top_hashtags_since_start": socket_reports.top_hashtags_since_start,
     "rising_hashtags": socket_reports.rising_hashtags,
+    "new_hashtags_per_step": socket_reports.new_hashtags_per_step,
     # stored posts, by event time
     "split_lines": post_reports.split_lines,
     "top_hashtags_overall": post_reports.top_hashtags_overall,

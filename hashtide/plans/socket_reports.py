@@ -267,3 +267,22 @@ def rising_hashtags(spark: SparkSession, table_dir: str, k: int = ranking.TOP_K)
     growing = joined.withColumn("growth", F.col("hashtag_count") - F.col("previous_count")).filter(F.col("growth") > 0)
     top = ranking.top_k_per_group(growing, ["window_end"], "growth", "hashtag", k)
     return top.select("window_start", "window_end", "hashtag", "hashtag_count", "previous_count", "growth", "rank")
+
+
+def new_hashtags_per_step(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per 10 s step with a first appearance: hashtags seen for the first time, and the exact
+    number of distinct hashtags seen so far (the truth the running estimate aims at).
+
+    First appearances come from one aggregation per hashtag (combined map-side); only the
+    per-step counts, one row per step, are summed in time order.
+    """
+    from pyspark.sql import Window
+
+    from hashtide.functions.time import bucket_end
+
+    firsts = line_hashtags(tables.socket_lines(spark, table_dir)).groupBy("token").agg(F.min(TIME).alias("_first"))
+    per_step = firsts.groupBy(bucket_end("_first", running.STEP_SECONDS).alias("step_end")).agg(
+        F.count(F.lit(1)).alias("new_hashtags")
+    )
+    in_time = Window.orderBy("step_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_step.withColumn("distinct_so_far", F.sum("new_hashtags").over(in_time).cast("bigint"))
