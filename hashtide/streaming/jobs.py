@@ -438,7 +438,9 @@ def start_late_trending(
     """
     with_ts = posts.withColumn("ts", event_time())
     delay = f"{2 * LATENESS_SECONDS + windows.WINDOW_SECONDS} seconds"
-    kept = with_ts.withWatermark("ts", delay).filter(within_lateness("received_at", "ts"))
+    # Only counted rows move the watermark: a row stamped far in the future is dropped by the
+    # lateness rule and must not close windows early.
+    kept = with_ts.filter(within_lateness("received_at", "ts")).withWatermark("ts", delay)
     tagged = tokens.hashtags(tokens.post_tokens(kept, "text", keep=["ts"]))
     main = start_ranked_windows(tagged, "ts", "token", "hashtag", "hashtag_count", out_dir, f"{checkpoint}/windows",
                                 k=k, trigger=trigger, name=name)
