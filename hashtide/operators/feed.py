@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashtide.functions.time import bucket_start
 from hashtide.operators.filters import DEFAULT_BOX, DEFAULT_LANGS, DEFAULT_TERMS, subscription_rule
 
 MALFORMED_JSON = "malformed_json"
@@ -92,7 +93,7 @@ def _integer(v: Column, path: str) -> Column:
     return F.when(_json_type(field) == "BIGINT", _vget(v, path, "bigint"))
 
 
-def parse_posts(lines: DataFrame, keep_status: bool = False) -> DataFrame:
+def parse_posts(lines: DataFrame) -> DataFrame:
     """Typed post rows of the accepted lines, read from the declared record fields.
 
     ``created_at`` is ISO-8601 text in UTC; an absent or unparsable value gives null.
@@ -127,8 +128,6 @@ def subscribed(parsed: DataFrame, langs=DEFAULT_LANGS, box=DEFAULT_BOX, terms=DE
 
 def reject_summary(lines: DataFrame, minutes_col: str = "landed_at") -> DataFrame:
     """Per landing minute: accepted lines and rejected lines per reason."""
-    from hashtide.functions.time import bucket_start
-
     c = classify(lines)
     counts = [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (ACCEPTED,) + REASONS]
     return c.groupBy(bucket_start(minutes_col, 60).alias("minute_start")).agg(*counts)
