@@ -39,15 +39,15 @@ def running_history(df: DataFrame, ts_col: str, key_col: str, key_name: str, ste
 def top_since_start(
     history: DataFrame,
     key_name: str,
-    first_step,
-    last_step,
+    bounds: DataFrame,
     k: int = 10,
     step_s: int = STEP_SECONDS,
 ) -> DataFrame:
     """Top-k keys by running total after every step, steps without new rows included.
 
-    ``history`` is :func:`running_history` output. The value of a key at step ``s`` is the
-    total of its latest history row at or before ``s``. Exact, without a steps x keys grid:
+    ``history`` is :func:`running_history` output; ``bounds`` is one row with the
+    ``first_step`` and ``last_step`` to report. The value of a key at step ``s`` is the total
+    of its latest history row at or before ``s``. Exact, without a steps x keys grid:
 
     1. Totals only grow, so at every step ``s`` the k-th best total is at least ``floor(s)``:
        the running maximum, over blocks of 1, 6, 60 and 360 steps ending at or before ``s``,
@@ -89,14 +89,15 @@ def top_since_start(
         .groupBy(F.col("_end").alias("step_end"))
         .agg(F.max("total").alias("_kth"))
     )
-    spark = history.sparkSession
-    steps = spark.range(1).select(F.explode(F.sequence(first_step, last_step, step)).alias("step_end"))
-    # One row per step: the running floor.
+    steps = bounds.select(
+        F.explode(F.sequence("first_step", "last_step", step)).alias("step_end"), F.col("last_step").alias("_last")
+    )
+    # One row per step: the running floor (and the last step, carried along).
     in_time = Window.orderBy("step_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     floors = (
         steps.join(kth, "step_end", "left")
         .withColumn("_floor", F.max(F.coalesce("_kth", F.lit(0))).over(in_time))
-        .select("step_end", "_floor")
+        .select("step_end", "_floor", "_last")
     )
     candidates = rows.join(floors, "step_end").filter(F.col("total") >= F.col("_floor")).drop("_floor")
 
@@ -115,7 +116,7 @@ def top_since_start(
     cut = candidates.join(cuts, "total")
 
     # Steps covered by a candidate: [step_end, min(next update, cut, last_step + one step)).
-    end = F.least(F.col("_next"), F.col("_cut"), last_step + step)
+    end = F.least(F.col("_next"), F.col("_cut"), F.col("_last") + step)
     expanded = cut.select(
         F.explode(F.sequence(F.col("step_end"), end - step, step)).alias("step_end"), key_name, "total"
     )

@@ -231,9 +231,8 @@ def top_hashtags_since_start(spark: SparkSession, table_dir: str, k: int = ranki
     lines = tables.socket_lines(spark, table_dir)
     history = materialize(running.running_history(line_hashtags(lines), TIME, "token", "hashtag"))
     step_ends = lines.select(bucket_end(TIME, running.STEP_SECONDS).alias("s"))
-    first_step = step_ends.agg(F.min("s")).scalar()
-    last_step = step_ends.agg(F.max("s")).scalar()
-    top = running.top_since_start(history, "hashtag", first_step, last_step, k)
+    bounds = step_ends.agg(F.min("s").alias("first_step"), F.max("s").alias("last_step"))
+    top = running.top_since_start(history, "hashtag", bounds, k)
     return top.select("step_end", "hashtag", "total", "rank")
 
 

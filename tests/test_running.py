@@ -32,7 +32,8 @@ def spark_top_since_start(spark, events, k):
     df = spark.createDataFrame([(T0 + dt.timedelta(seconds=t), key) for t, key in events], "ts timestamp, key string")
     history = running.running_history(df, "ts", "key", "key")
     ends = df.select(bucket_end("ts", 10).alias("s"))
-    top = running.top_since_start(history, "key", ends.agg(F.min("s")).scalar(), ends.agg(F.max("s")).scalar(), k)
+    bounds = ends.agg(F.min("s").alias("first_step"), F.max("s").alias("last_step"))
+    top = running.top_since_start(history, "key", bounds, k)
     out = {}
     for r in top.orderBy("step_end", "rank").collect():
         out.setdefault(int((r.step_end - T0).total_seconds()), []).append((r.key, r.total))
