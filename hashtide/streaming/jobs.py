@@ -27,6 +27,9 @@ from hashtide.sources.schemas import TABLE_SCHEMAS
 from hashtide.streaming import sinks
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+# Append times of a topic are ordered per partition only; this much disorder across
+# partitions is tolerated before a message counts as late.
+TOPIC_WATERMARK_DELAY = "10 seconds"
 _IDLE_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
 _PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
@@ -388,7 +391,7 @@ def start_batch_top_words(
     checkpoint: str,
     k: int = ranking.TOP_K,
     seconds: int = windows.BATCH_SECONDS,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = TOPIC_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -403,7 +406,7 @@ def start_topic_trending(
     out_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = TOPIC_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
