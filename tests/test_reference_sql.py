@@ -17,3 +17,12 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(REPORTS[name](spark, odd_dir), duckdb_result(reference_sql(name), odd_dir))
+
+
+@pytest.mark.parametrize("name", ["language_volume", "micro_batch_sizes", "window_volumes", "filter_match_counts", "fm_ranks"])
+def test_same_results_without_ansi_mode(spark, odd_dir, name):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(REPORTS[name](spark, odd_dir), duckdb_result(reference_sql(name), odd_dir))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
