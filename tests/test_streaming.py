@@ -339,3 +339,12 @@ def test_stream_runs_with_nothing_to_report(spark, scratch):
     assert continuous.fm_running_estimates(spark, land_dir).count() == 0
     assert continuous.running_hashtag_totals(spark, land_dir).count() == 0
     assert continuous.trending_words(spark, land_dir).count() > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["feed_to_trending_hashtags", "feed_to_batch_top_words", "ingest_feed_lines", "publish_feed_messages"]
+)
+def test_feed_stream_runs_on_odd_rows_equal_batch(spark, odd_dir, name):
+    from hashtide.plans import continuous
+
+    assert_same_rows(getattr(continuous, name)(spark, odd_dir), getattr(feed_jobs, name)(spark, odd_dir).toPandas())
