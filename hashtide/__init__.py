@@ -12,7 +12,9 @@ Packages:
   running totals, subscription filters, feed validation, message shaping.
 * ``hashtide.sources`` -- table readers with declared schemas and the stream sources
   (files, socket, Kafka) and sinks.
-* ``hashtide.plans`` -- the named reports, each a function of ``(spark, table_dir)``.
+* ``hashtide.plans`` -- the named reports, each a function of ``(spark, table_dir)``;
+  ``hashtide.plans.continuous`` runs the stream-defined ones as checkpointed stream replays
+  and ``hashtide.plans.catalog`` maps every report name to its function.
 * ``hashtide.streaming`` -- checkpointed streaming jobs and the report sink.
 """
 
