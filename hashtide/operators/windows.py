@@ -1,9 +1,10 @@
 """Windowed counts: tumbling batches and sliding windows, epoch-aligned.
 
-Windows are Spark's own ``window`` expression, so the same step works on a stored table and
-on a watermarked stream, where Spark evicts state of closed windows. A window is
-``[start, end)``; with a 30 s length and a 10 s slide every instant lies in three windows,
-and partial windows at both edges are kept. Only windows that hold rows appear.
+A window is ``[start, end)``, aligned to the epoch; with a 30 s length and a 10 s slide every
+instant lies in three windows, and partial windows at both edges are kept. Only windows that
+hold rows appear. On a stream the window is Spark's own ``window`` expression, which a
+watermark needs to close windows and evict their state; on a stored table each row is
+expanded to the BIGINT ends of its windows, a cheaper grouping key. Both give the same rows.
 
 The aggregation is a plain ``groupBy().count()``: Spark combines map-side before the single
 exchange, so the shuffle carries one row per (window, key) per input partition, not one row
