@@ -8,7 +8,9 @@ of a closed window is done inside ``foreachBatch`` with the batch operators, bec
 row_number is not available on a streaming aggregation.
 
 A window closes only when later data moves the watermark past its end, so on an idle stream
-the last windows wait for the next rows.
+the last windows wait for the next rows. At the end of a bounded input, :func:`finish` reports
+the windows still open from the checkpointed state; :func:`replay` starts queries for such
+an input.
 """
 
 from __future__ import annotations
