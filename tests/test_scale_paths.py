@@ -49,3 +49,16 @@ def test_materialize_cuts_lineage(spark, sf0001, capsys):
     plan = capsys.readouterr().out
     assert "FileScan" not in plan and "Scan ExistingRDD" in plan
     assert kept.agg(F.sum("count")).first()[0] == tables.socket_lines(spark, sf0001).count()
+
+
+def test_stream_run_over_a_folder_landing(spark, sf001, tmp_path):
+    from hashtide.plans import continuous, socket_reports
+
+    folder = tmp_path / "socket_lines.parquet"
+    folder.mkdir()
+    table = pq.read_table(f"{sf001}/socket_lines.parquet").sort_by("arrived_at")
+    step = -(-table.num_rows // 12)
+    for i in range(12):
+        pq.write_table(table.slice(i * step, step), folder / f"part-{i:02d}.parquet")
+    streamed = continuous.trending_hashtags(spark, str(tmp_path))
+    assert_same_rows(streamed, socket_reports.trending_hashtags(spark, sf001).toPandas())
