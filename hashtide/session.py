@@ -1,13 +1,13 @@
 """Session settings and the shared folders jobs write to.
 
 Jobs that checkpoint or land files write under the cluster's shared checkpoint folder,
-read from the session (``spark.checkpoint.dir``). Only when it is unset -- a local run -- is a
-fresh private folder created and registered, so a cluster never falls back to a
-machine-local path silently.
+read from the session. Only a local run may do without one and then gets a private folder; a
+cluster never falls back to a machine-local path.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,18 +38,28 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (a private local one only if unset)."""
+    """The shared folder of the session's checkpoints.
+
+    This is ``spark.checkpoint.dir`` or else the folder set on the context. Without either, a
+    local session gets a private folder; on a cluster, where machines would not see each
+    other's files, it is an error.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_ROOT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        # Sessions without a local SparkContext (Spark Connect) checkpoint on the server.
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
+        if context is None or not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="hashtide-")
         spark.conf.set(LOCAL_ROOT_CONF, root)
     root = root.rstrip("/")
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    except PySparkNotImplementedError:
-        # Sessions without a local SparkContext (Spark Connect) checkpoint on the server.
-        pass
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(f"{root}/rdd")
     return root
 
 
@@ -60,12 +70,12 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+    """Compute ``df`` once into a new Parquet table in the shared checkpoint folder and read it.
 
-    Used where a report reads one intermediate in several branches (top-k rows, per-window
-    estimates, running summaries): without it the optimizer re-plans each branch from the
-    scan, repeating the token pass. The checkpoint also cuts lineage, so losing an executor
-    later does not recompute from the source.
+    Used where several branches or rounds read one intermediate: without it each would repeat
+    the work from the scan. It also cuts lineage, so losing an executor later does not recompute
+    from the source, and readers get column pruning and a size that plans can rely on.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "intermediate", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
