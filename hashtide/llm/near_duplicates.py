@@ -190,7 +190,14 @@ def near_duplicate_groups(
         sketched.where("n_shingles > 0").groupBy("digest", "n_shingles", "buckets").agg(F.min("key").alias("node"))
     )
     members = sets.select("digest", "node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("total")).where("documents > 1")
+    # Close copies meet in many buckets. Of those that hold the same documents one is enough.
+    held = F.xxhash64("digest")
+    content = ["documents", "total", "sum", "xor"]
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("total"), F.sum(F.shiftright(held, 31)).alias("sum"), F.bit_xor(held).alias("xor"))
+        .where("documents > 1").groupBy(*content).agg(F.min("bucket").alias("bucket"))
+    )
     blocks = F.greatest(F.ceil(F.col("documents") / BLOCK_DOCUMENTS), F.ceil(F.col("total") / BLOCK_SHINGLES))
     crowd = materialize(
         members.join(buckets, "bucket").select("bucket", "digest", "node", blocks.alias("blocks"))
