@@ -203,7 +203,8 @@ def near_duplicate_groups(
         members.join(buckets, "bucket").select("bucket", "digest", "node", blocks.alias("blocks"))
         .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")))
     )
-    wanted = crowd.select("node").distinct()
+    # These ids grow with the corpus, so they are never broadcast.
+    wanted = crowd.select("node").distinct().hint("merge")
     texts = documents.select(documents[f"`{id_column}`"].alias("node"), documents[f"`{text_column}`"].alias("text"))
     items = _shingle_sets(texts.join(wanted, "node", "left_semi")).dropDuplicates(["digest"])
     paired = crowd.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
