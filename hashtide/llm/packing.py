@@ -39,6 +39,9 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Words whose ids a task keeps; beyond that it starts anew.
 CACHED_WORDS = 300_000
+# Words that are encoded as one text, and how byte-level tokenizers write a space.
+JOINED_WORDS = 1000
+BYTE_SPACE = "\u0120"
 # Choices tried before the best packing so far is taken, and fillings tried at each.
 SEARCH_STEPS = 20_000
 FILLINGS = 12
@@ -57,6 +60,8 @@ class WordEncoder:
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.after_space = np.array([token[0] == BYTE_SPACE for token in tokens])
         self.clear()
 
     def clear(self) -> None:
@@ -64,13 +69,18 @@ class WordEncoder:
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
+        new = {w: w[:1] == " " and not w[1:2].isspace() and len(w) > 1 for w in words if w not in self.known}
+        # Words after a space are encoded as one text and told apart by the tokens with a space.
+        spaced, other = [w for w in new if new[w]], [w for w in new if not new[w]]
+        texts = ["".join(spaced[i : i + JOINED_WORDS]) for i in range(0, len(spaced), JOINED_WORDS)]
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts + other, add_special_tokens=False)]
         if new:
-            for word in new:
-                self.known[word] = len(self.known)
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids]))
-            self.ids = np.append(self.ids, np.array([x for i in ids for x in i], np.uint32))
+            joined = np.concatenate([np.zeros(0, np.uint32), *ids[: len(texts)]])
+            ends = np.append(np.flatnonzero(self.after_space[joined])[1:], len(joined)) if spaced else np.zeros(0, np.int64)
+            more = len(joined) + np.cumsum([len(i) for i in ids[len(texts) :]], dtype=np.int64)
+            self.known.update(zip([*spaced, *other], range(len(self.known), len(self.known) + len(new))))
+            self.starts = np.concatenate([self.starts, len(self.ids) + ends, len(self.ids) + more])
+            self.ids = np.concatenate([self.ids, joined, *ids[len(texts) :]])
         return np.array([self.known[w] for w in words], np.int64)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
