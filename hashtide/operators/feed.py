@@ -54,25 +54,28 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     The line is parsed exactly once: the VARIANT is produced by a one-element generator, so
     the optimizer cannot copy the parse into every filter and field read that uses it.
     Field reads from a VARIANT are cheap binary lookups.
+
+    Spark's parser stops after the first complete value and ignores what follows. So the line is
+    parsed as the first element of an array whose second one is a checksum of the line: only
+    when the line is one complete value does the checksum come out right behind it.
     """
     allow_duplicate_keys(df.sparkSession)
     trimmed = F.trim(F.col(value_col), F.lit(JSON_WHITESPACE))
-    # The parser stops after the first complete value; a well-formed single object must
-    # also start and end where the trimmed line does.
-    shape = F.when(trimmed.startswith("{"), F.when(trimmed.endswith("}"), F.lit("object")).otherwise(F.lit("cut")))
+    checksum = F.md5(F.col(value_col))
+    framed = F.concat(F.lit("["), trimmed, F.lit(',"'), checksum, F.lit('"]'))
     parsed = df.select(
-        *df.columns,
-        F.inline(F.array(F.struct(F.try_parse_json(trimmed).alias("_doc"), shape.alias("_shape")))),
+        *df.columns, F.inline(F.array(F.struct(F.try_parse_json(framed).alias("_pair"), checksum.alias("_sum"))))
     )
-    doc = F.col("_doc")
-    text_value = _vget(doc, "$.text")
+    complete = F.coalesce(_vget(F.col("_pair"), "$[1]", "string") == F.col("_sum"), F.lit(False))
+    parsed = parsed.select(*df.columns, _vget(F.col("_pair"), "$[0]").alias("_doc"), complete.alias("_complete"))
+    text_value = _vget(F.col("_doc"), "$.text")
     status = (
-        F.when(doc.isNull() | (F.col("_shape") == "cut"), F.lit(MALFORMED_JSON))
-        .when(F.col("_shape").isNull() | text_value.isNull(), F.lit(MISSING_TEXT))
+        F.when(~F.col("_complete"), F.lit(MALFORMED_JSON))
+        .when(text_value.isNull(), F.lit(MISSING_TEXT))
         .when(_json_type(text_value) == "STRING", F.lit(ACCEPTED))
         .otherwise(F.lit(NON_STRING_TEXT))
     )
-    return parsed.withColumn("status", status).drop("_shape")
+    return parsed.withColumn("status", status).drop("_complete")
 
 
 def extract_text(lines: DataFrame) -> DataFrame:
@@ -97,9 +100,10 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     """Typed post rows of the accepted lines, read from the declared record fields.
 
     ``created_at`` is ISO-8601 text in UTC; an absent or unparsable value gives null.
-    The point comes from ``coordinates.coordinates`` as ``[lon, lat]``.
+    The point comes from ``coordinates.coordinates`` as ``[lon, lat]``. Lines that
+    :func:`classify` has been through already are not parsed again.
     """
-    c = classify(lines)
+    c = lines if "_doc" in lines.columns else classify(lines)
     doc = F.col("_doc")
     created_text = _vget(doc, "$.created_at", "string")
     created = F.coalesce(

@@ -5,6 +5,7 @@ Python's ``json`` keeps the last value of a repeated key, the rule the feed foll
 
 import datetime as dt
 import json
+import random
 
 import pytest
 
@@ -167,3 +168,15 @@ def test_raw_feed_files_read_and_classify(spark, tmp_path):
     raw = files.read_feed_files(spark, str(path)).withColumn("line_id", F.monotonically_increasing_id())
     statuses = sorted(r.status for r in feed.classify(raw).select("status").collect())
     assert statuses == ["accepted", "malformed_json", "non_string_text"]
+
+
+def test_text_after_a_valid_object_is_malformed(spark):
+    # Made-up lines: valid values with other text before or behind them.
+    rng = random.Random(1)
+    values = ['{"text":"a"}', '{"text":"b","text":null}', "[1]", "5", '"x"', "null", '{"a":1}', "", "{}", '{"text":"c,d]"}']
+    extras = ["", " ", "}", "]", ",", " {}", " // }", "junk", ",1", "\n\n", '{"text":"b"}', "\u00a0", ',"x"]', "\t"]
+    lines = [rng.choice(extras[:3] + ["x"]) * (rng.random() < 0.2) + rng.choice(values) + rng.choice(extras) for _ in range(400)]
+    rows = [(i, dt.datetime(2026, 4, 6), v) for i, v in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, landed_at timestamp, value string")
+    got = {r.line_id: r.status for r in feed.classify(df).select("line_id", "status").collect()}
+    assert got == {i: classify(v)[0] for i, v in enumerate(lines)}
