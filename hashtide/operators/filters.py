@@ -28,9 +28,9 @@ DEFAULT_LANGS = ("en",)
 DEFAULT_BOX = (-130.0, -20.0, 100.0, 50.0)  # west, south, east, north
 DEFAULT_TERMS = (HASH_MARK,)
 
-# A stored filter table larger than this is not broadcast to every task.
-BROADCAST_FILTER_ROWS = 10_000
-# Join key that stands for "any language" on both sides of the filter join.
+# Start of the join keys that stand for "any language" on both sides of the filter join, and how
+# many there are, so that no single key holds every post.
+ANY_LANG_KEYS = 16
 ANY_LANG = "\u0000any"
 
 
@@ -112,29 +112,20 @@ def filter_matches(posts: DataFrame, filters: DataFrame, post_cols: Sequence[str
     """Every (stored filter, post row) pair the filter selects.
 
     The join is an equi-join on language: each filter contributes one key per accepted
-    language, or the "any language" key when it has no list; each post offers its own
-    language and the "any language" key. The remaining box/term conditions are checked on
-    the joined pairs. The filter side is broadcast only after its row count is checked;
-    beyond the bound Spark shuffles both sides on the key (adaptive execution splits a hot
-    key such as a dominant language).
+    language, or the "any language" keys when it has no list; each post offers its own
+    language and one of the "any language" keys, over which the posts are spread evenly. The
+    remaining box and term conditions are checked on the joined pairs. Spark broadcasts the
+    filters if they are small enough and shuffles both sides otherwise.
     """
     post_cols = list(post_cols or posts.columns)
     filter_cols = ["filter_id", "langs", "west", "south", "east", "north", "track", "match_all"]
     keyed_filters = filters.select(
         *filter_cols,
         F.explode(
-            F.when(F.col("langs").isNull(), F.array(F.lit(ANY_LANG))).otherwise(F.array_distinct(F.col("langs")))
+            F.when(F.col("langs").isNull(), F.array(*[F.lit(f"{ANY_LANG}{i}") for i in range(ANY_LANG_KEYS)])).otherwise(F.array_distinct(F.col("langs")))
         ).alias("_lang_key"),
     )
-    keyed_posts = posts.select(
-        *post_cols,
-        F.explode(
-            F.when(F.col("lang").isNull(), F.array(F.lit(ANY_LANG))).otherwise(
-                F.array(F.col("lang"), F.lit(ANY_LANG))
-            )
-        ).alias("_lang_key"),
-    )
-    if filters.count() <= BROADCAST_FILTER_ROWS:
-        keyed_filters = F.broadcast(keyed_filters)
+    any_key = F.concat(F.lit(ANY_LANG), F.pmod(F.xxhash64("text", "lon", "lat"), F.lit(ANY_LANG_KEYS)))
+    keyed_posts = posts.select(*post_cols, F.explode(F.array_compact(F.array(F.col("lang"), any_key))).alias("_lang_key"))
     joined = keyed_posts.join(keyed_filters, "_lang_key")
     return joined.filter(stored_rule_matches()).drop("_lang_key")

@@ -9,11 +9,10 @@ from hashtide.session import materialize
 from hashtide.sources import tables
 
 
-def test_filter_join_without_broadcast_matches(spark, sf001, monkeypatch, capsys):
+def test_filter_join_without_broadcast_matches(spark, sf001, capsys):
     posts = tables.posts(spark, sf001).select("post_id", "received_at", "lang", "text", "lon", "lat")
     stored = tables.feed_filters(spark, sf001)
     broadcast = filters.filter_matches(posts, stored).toPandas()
-    monkeypatch.setattr(filters, "BROADCAST_FILTER_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = filters.filter_matches(posts, stored)
@@ -47,7 +46,7 @@ def test_materialize_cuts_lineage(spark, sf0001, capsys):
     capsys.readouterr()
     kept.explain()
     plan = capsys.readouterr().out
-    assert "FileScan" not in plan and "Scan ExistingRDD" in plan
+    assert "Aggregate" not in plan and "/intermediate-" in plan
     assert kept.agg(F.sum("count")).first()[0] == tables.socket_lines(spark, sf0001).count()
 
 
