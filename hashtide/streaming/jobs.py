@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hashtide.functions.text import is_ascii
 from hashtide.functions.time import LATENESS_SECONDS, event_time, within_lateness
 from hashtide.operators import feed, ranking, sketch, tokens, windows
-from hashtide.sources.schemas import TABLE_SCHEMAS
+from hashtide.session import RECOMMENDED_CONF
 from hashtide.streaming import sinks
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
@@ -33,7 +33,8 @@ DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 # partitions is tolerated before a message counts as late.
 TOPIC_WATERMARK_DELAY = "10 seconds"
 _IDLE_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
-_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+# Written into a checkpoint whose open windows have been reported.
+_FINISHED = "finished"
 
 
 @contextmanager
@@ -43,19 +44,13 @@ def replay(spark: SparkSession):
     * Micro-batches run only when new data arrives. Normally a query runs an extra batch
       whenever the watermark moves, to emit the windows it closed; a replay that ends with
       :func:`finish` reports the windows still in state at the end instead.
-    * The number of state partitions, which a checkpoint fixes for good, is at most the
-      cluster's core count: one state store per core, however large the session's default.
+    * Window state is kept in RocksDB on local disk, not on the heap.
 
-    Queries capture both settings when they start, so they are restored as soon as the
+    Queries capture these settings when they start, so they are restored as soon as the
     block ends.
     """
-    from hashtide.sources.tables import core_count
-
     settings = {_IDLE_BATCHES_CONF: "false"}
-    cores = core_count(spark)
-    current = int(spark.conf.get(_PARTITIONS_CONF))
-    if cores and current > cores:
-        settings[_PARTITIONS_CONF] = str(cores)
+    settings |= {key: value for key, value in RECOMMENDED_CONF.items() if ".stateStore." in key}
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -69,7 +64,16 @@ def replay(spark: SparkSession):
                 spark.conf.set(key, value)
 
 
+def _is_finished(spark: SparkSession, checkpoint: str) -> bool:
+    try:
+        return not spark.read.schema("id long").parquet(f"{checkpoint}/{_FINISHED}").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def _start(df_writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+    if _is_finished(SparkSession.active(), checkpoint):
+        raise ValueError(f"{checkpoint} was finished: its open windows are reported, a new run needs a new checkpoint")
     w = df_writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -338,11 +342,15 @@ def finish(
 
     A watermark only moves with new rows, so after the last row of a replay the newest
     windows stay open. This passes them, read from the checkpointed state, through the
-    job's own batch function under the next batch id. Call it once, after the query has
-    stopped and when no more input will come for that checkpoint.
+    job's own batch function under the next batch id. Call it after the query has stopped and
+    when no more input will come. The checkpoint is then marked as finished: calling this again
+    does nothing, and starting a job on it is an error, as it would report windows twice.
     """
+    if _is_finished(spark, checkpoint):
+        return
     opened = open_windows(spark, checkpoint, keys, count, start_name, end_name)
     batch_fn(opened, next_batch_id(spark, out_dir))
+    spark.range(1).write.parquet(f"{checkpoint}/{_FINISHED}")
 
 
 def start_running_totals(
@@ -485,7 +493,7 @@ def start_ingest(
                 "line_id", "value", F.col("status").alias("reason")
             )
             sinks.write_batch_parquet(rejects, quarantine_dir, batch_id)
-            kept = feed.subscribed(feed.parse_posts(classified.select(*TABLE_SCHEMAS["feed_lines"].fieldNames())))
+            kept = feed.subscribed(feed.parse_posts(classified))
             kept = kept.select("line_id", "text").persist()
             sinks.write_batch_text(kept, "text", text_dir, batch_id)
             if posts_dir:
@@ -520,7 +528,7 @@ def start_publish(
                 "line_id", "value", F.col("status").alias("reason")
             )
             sinks.write_batch_parquet(rejects, quarantine_dir, batch_id)
-            kept = feed.subscribed(feed.parse_posts(classified.select(*TABLE_SCHEMAS["feed_lines"].fieldNames())))
+            kept = feed.subscribed(feed.parse_posts(classified))
             msgs = kept.filter(is_ascii("text")).select(
                 "line_id", F.lit(None).cast("binary").alias("msg_key"), F.col("text").cast("binary").alias("msg_value")
             )

@@ -80,10 +80,9 @@ def read_landed_stream(
     """The landed table ``{table_dir}/{name}.parquet`` replayed as a stream, with its schema.
 
     The table may be a folder of Parquet files (new files join the stream as they land) or a
-    single file. When the landing holds fewer files than there are cores, each micro-batch is
-    hash-spread over the cores before its texts are exploded into tokens.
+    single file.
     """
-    from hashtide.sources.tables import SPREAD_KEYS, core_count, table_path
+    from hashtide.sources.tables import table_path
 
     path = table_path(table_dir, name)
     files = spark.read.parquet(path).inputFiles()
@@ -91,9 +90,4 @@ def read_landed_stream(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir) if single else reader.parquet(path)
-    cores = core_count(spark)
-    key = SPREAD_KEYS.get(name)
-    if key and cores and len(files) < cores:
-        stream = stream.repartition(cores, key)
-    return stream
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir) if single else reader.parquet(path)

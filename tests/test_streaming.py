@@ -348,3 +348,16 @@ def test_feed_stream_runs_on_odd_rows_equal_batch(spark, odd_dir, name):
     from hashtide.plans import continuous
 
     assert_same_rows(getattr(continuous, name)(spark, odd_dir), getattr(feed_jobs, name)(spark, odd_dir).toPandas())
+
+
+def test_a_finished_checkpoint_takes_no_new_run(spark, sf0001, scratch):
+    land(sf0001, "socket_lines", "arrived_at", 1, f"{scratch}/lines")
+    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+    start = lambda: jobs.start_trending(read_table_stream(spark, f"{scratch}/lines", "socket_lines"), out, checkpoint, trigger=AVAILABLE_NOW)
+    run(start())
+    for _ in range(2):
+        jobs.finish(spark, checkpoint, out, jobs.RankWindows(out, "hashtag", "hashtag_count"), ["hashtag"], "hashtag_count")
+    reported = sinks.read_batches(spark, out)
+    assert reported.count() == reported.select("window_end", "hashtag").distinct().count() > 0
+    with pytest.raises(ValueError, match="finished"):
+        start()
