@@ -64,6 +64,7 @@ REPORTS: dict[str, Report] = {
     "filter_match_counts": post_reports.filter_match_counts,
     "filter_trending_hashtags": post_reports.filter_trending_hashtags,
     "posts_to_text_lines": post_reports.posts_to_text_lines,
+    "author_activity": post_reports.author_activity,
     "redelivery_counts": post_reports.redelivery_counts,
     "trending_hashtags_unique_posts": post_reports.trending_hashtags_unique_posts,
     # topic messages

@@ -308,4 +308,25 @@ def redelivery_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def trending_hashtags_unique_posts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Event-time sliding top-10 hashtags counting each post once (its first delivery)."""
-    return trending_hashtags_of(first_deliveries(tables.posts(spark, table_dir)))
+    posts = tables.posts(spark, table_dir).select("post_id", "received_at", "created_at", "text")
+    return trending_hashtags_of(first_deliveries(posts))
+
+
+def author_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Posts per author and hour of event time, with the author's and the busiest author's share.
+
+    Rows are counted per author first, so an account with a large part of all posts moves one row
+    per task and post.
+    """
+    posts = tables.posts(spark, table_dir).select("post_id", "author_id", bucket_start(event_time(), 3600).alias("hour_start"))
+    per_post = posts.groupBy("hour_start", "author_id", "post_id").agg(F.count("*").alias("rows"))
+    authors = per_post.groupBy("hour_start", "author_id").agg(F.sum("rows").alias("post_rows"), F.count("*").alias("posts"))
+    hours = authors.groupBy("hour_start").agg(F.sum("post_rows").alias("all_rows"), F.max("post_rows").alias("most_rows"))
+    return authors.join(hours, "hour_start").select(
+        "hour_start",
+        "author_id",
+        "post_rows",
+        "posts",
+        (F.col("post_rows") / F.col("all_rows")).alias("share"),
+        (F.col("most_rows") / F.col("all_rows")).alias("busiest_share"),
+    )
