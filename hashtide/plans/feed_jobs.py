@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hashtide.functions.text import is_ascii
 from hashtide.operators import feed, ranking, tokens, windows
+from hashtide.session import materialize
 from hashtide.sources import tables
 
 TIME = "landed_at"
@@ -23,8 +24,8 @@ def extract_text(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every rejected feed line with its reason."""
-    return feed.rejected_records(tables.feed_lines(spark, table_dir))
+    """Every rejected feed line with its reason, written to a new quarantine table."""
+    return materialize(feed.rejected_records(tables.feed_lines(spark, table_dir)))
 
 
 def feed_reject_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def feed_reject_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def parse_feed_posts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Typed post rows of the accepted feed lines."""
-    return feed.parse_posts(tables.feed_lines(spark, table_dir))
+    """Typed post rows of the accepted feed lines, written to a new table."""
+    return materialize(feed.parse_posts(tables.feed_lines(spark, table_dir)))
 
 
 def selected_posts(lines: DataFrame) -> DataFrame:
