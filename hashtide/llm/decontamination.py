@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from hashtide.llm.batches import text_slices
 
 WINDOW = 13
-# Words of a shard. Sort keys hold a position in 20 bits beside the symbols.
-SHARD_WORDS = 1 << 20
+# Words of a shard. Sort keys hold a position in up to 20 bits beside the symbols.
+SHARD_WORDS = 1 << 19
 POSITION_BITS = 20
 # At least one text position in so many is kept in the sample of the suffix array.
 SAMPLE_EVERY = 16

@@ -40,8 +40,8 @@ BAND_ROWS = 5
 BANDS = 32
 SKETCH = BAND_ROWS * BANDS
 # A block of a crowded bucket has about this many documents and shingles.
-BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 2_000_000
+BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 1_000_000
 
 _U = np.uint64
 _SEEDS = np.random.default_rng(2017).integers(1, 1 << 63, 2 * SKETCH + SHINGLE_WORDS + BAND_ROWS, np.uint64) | _U(1)

@@ -38,7 +38,7 @@ from hashtide.session import materialize
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Words whose ids a task keeps; beyond that it starts anew.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 # Words that are encoded as one text, and how byte-level tokenizers write a space.
 JOINED_WORDS = 1000
 BYTE_SPACE = "\u0120"
