@@ -9,8 +9,12 @@
    that agree in a whole band share a bucket.
 3. Inside a bucket the full shingle sets are compared and every pair above the threshold is
    linked; only links that join parts of the bucket are passed on, so large groups of copies do
-   not turn into all their pairs. Crowded buckets are dealt out as pairs of blocks.
-4. Linked documents form groups, named by their smallest id.
+   not turn into all their pairs.
+4. Crowded buckets are dealt out in blocks, each with the bucket's first document beside its own,
+   so that a large group of near copies is joined by work that grows with its size, not with its
+   square. Pairs of blocks are compared only where that leaves a bucket in several groups, and
+   never inside the largest of them.
+5. Linked documents form groups, named by their smallest id.
 
 A pair of similarity 0.8 shares no bucket with a probability of about 3 in a million, one of
 0.85 with 2 in 100 million.
@@ -28,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashtide.llm.batches import sorted_groups, text_slices
@@ -162,8 +166,8 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
-def _links(crowd: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect the similar documents of each block pair."""
+def _links(crowd: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the similar documents of each ``bucket, low, high``."""
     key_type = crowd.schema["node"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +179,52 @@ def _links(crowd: DataFrame, percent: int) -> DataFrame:
                     nodes = group["node"].combine_chunks()
                     yield pa.RecordBatch.from_arrays([nodes.take(pa.array(moved)), nodes.take(pa.array(root[moved]))], names=["a", "b"])
 
+    # These ids grow with the corpus, so they are never broadcast.
+    wanted = crowd.select("node").distinct().hint("merge")
+    items = _shingle_sets(texts.join(wanted, "node", "left_semi")).dropDuplicates(["digest"])
     keys = ["bucket", "low", "high"]
-    return crowd.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"a {key_type}, b {key_type}")
+    filled = crowd.join(items, "digest").repartition(*keys).sortWithinPartitions(*keys)
+    return filled.mapInArrow(compare, f"a {key_type}, b {key_type}")
+
+
+def _blocks(documents: Column, total: Column) -> Column:
+    return F.greatest(F.ceil(documents / BLOCK_DOCUMENTS), F.ceil(total / BLOCK_SHINGLES))
+
+
+def _numbers(count: Column) -> Column:
+    """The numbers from 0 to below ``count``, which is at least 1."""
+    return F.sequence(F.lit(0).cast("long"), count - 1)
+
+
+def _block_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """Block pairs of the buckets whose documents are not yet in one group.
+
+    The documents outside a bucket's largest group are compared with each other and with that
+    group; documents of the largest group need no further links among themselves.
+    """
+    grouped = crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("total"))
+    largest = F.max(F.struct("documents", "total", "component"))
+    split = (
+        sizes.groupBy("bucket")
+        .agg(F.count("*").alias("groups"), F.sum("documents").alias("documents"), F.sum("total").alias("total"), largest.alias("main"))
+        .where("groups > 1")
+        .select(
+            "bucket",
+            F.col("main.component").alias("main"),
+            _blocks(F.col("main.documents"), F.col("main.total")).alias("main_blocks"),
+            _blocks(F.col("documents") - F.col("main.documents"), F.col("total") - F.col("main.total")).alias("rest_blocks"),
+        )
+    )
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    place = F.xxhash64("digest")
+    own = F.when(in_main, F.col("rest_blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "rest_blocks"))
+    others = _numbers(F.col("rest_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks")))
+    return (
+        grouped.join(split, "bucket")
+        .select("bucket", "digest", "node", own.alias("own"), F.explode(others).alias("other"))
+        .select("bucket", "digest", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
 
 
 def near_duplicate_groups(
@@ -192,25 +240,32 @@ def near_duplicate_groups(
     members = sets.select("digest", "node", "n_shingles", F.explode("buckets").alias("bucket"))
     # Close copies meet in many buckets. Of those that hold the same documents one is enough.
     held = F.xxhash64("digest")
-    content = ["documents", "total", "sum", "xor"]
+    content = ["documents", "total", "sum", "xor", "first"]
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("total"), F.sum(F.shiftright(held, 31)).alias("sum"), F.bit_xor(held).alias("xor"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum("n_shingles").alias("total"),
+            F.sum(F.shiftright(held, 31)).alias("sum"),
+            F.bit_xor(held).alias("xor"),
+            F.min("node").alias("first"),
+        )
         .where("documents > 1").groupBy(*content).agg(F.min("bucket").alias("bucket"))
     )
-    blocks = F.greatest(F.ceil(F.col("documents") / BLOCK_DOCUMENTS), F.ceil(F.col("total") / BLOCK_SHINGLES))
     crowd = materialize(
-        members.join(buckets, "bucket").select("bucket", "digest", "node", blocks.alias("blocks"))
-        .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")))
+        members.join(buckets, "bucket").select(
+            "bucket", "digest", "node", "n_shingles", (F.col("node") == F.col("first")).alias("is_first"),
+            _blocks(F.col("documents"), F.col("total")).alias("blocks"),
+        )
     )
-    # These ids grow with the corpus, so they are never broadcast.
-    wanted = crowd.select("node").distinct().hint("merge")
     texts = documents.select(documents[f"`{id_column}`"].alias("node"), documents[f"`{text_column}`"].alias("text"))
-    items = _shingle_sets(texts.join(wanted, "node", "left_semi")).dropDuplicates(["digest"])
-    paired = crowd.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "bucket", "digest", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-    groups = connected_components(_links(paired.join(items, "digest"), percent))
+    own = F.when(F.col("is_first"), _numbers(F.col("blocks"))).otherwise(F.array(F.pmod(held, "blocks")))
+    blocks = crowd.select("bucket", "digest", "node", F.explode(own).alias("low")).withColumn("high", F.col("low"))
+    groups = connected_components(_links(blocks, texts, percent))
+    apart = materialize(_block_pairs(crowd.where("blocks > 1"), groups))
+    if not apart.isEmpty():
+        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(found.union(_links(apart, texts, percent)))
     named = sets.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "key")
     return sketched.join(named, "digest", "left").select(

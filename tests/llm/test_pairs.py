@@ -171,3 +171,15 @@ def test_blocks_of_vectors_joined_in_pieces():
 
 def test_no_vectors(spark):
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.98).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 95])
+def test_crowded_buckets_of_several_groups_equal_all_pairs(spark, monkeypatch, percent):
+    # Blocks of three documents leave groups that only pairs of blocks can join.
+    monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", 3)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*base[: 7 * i], *(f"new{j}" for j in range(i % 5)), *base[7 * i + i % 5 :]])) for i in range(40)]
+    sets = {i: shingle_set(text) for i, text in rows}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == smallest_reachable(sets, links)
