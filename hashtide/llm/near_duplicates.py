@@ -167,7 +167,8 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links(crowd: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect the similar documents of each ``bucket, low, high``."""
+    """Links ``bucket, a, b`` of the documents of each ``bucket, low, high`` to the smallest ``b``
+    that similar ones reach there."""
     key_type = crowd.schema["node"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,15 +177,16 @@ def _links(crowd: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 root = roots(similar([np.frombuffer(s, np.uint64) for s in group["items"].to_pylist()], percent))
                 moved = np.flatnonzero(root != np.arange(len(root)))
                 if len(moved):
-                    nodes = group["node"].combine_chunks()
-                    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(moved)), nodes.take(pa.array(root[moved]))], names=["a", "b"])
+                    nodes, buckets = group["node"].combine_chunks(), group["bucket"].combine_chunks()
+                    columns = [buckets.take(pa.array(moved)), nodes.take(pa.array(moved)), nodes.take(pa.array(root[moved]))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["bucket", "a", "b"])
 
     # These ids grow with the corpus, so they are never broadcast.
     wanted = crowd.select("node").distinct().hint("merge")
     items = _shingle_sets(texts.join(wanted, "node", "left_semi")).dropDuplicates(["digest"])
     keys = ["bucket", "low", "high"]
-    filled = crowd.join(items, "digest").repartition(*keys).sortWithinPartitions(*keys)
-    return filled.mapInArrow(compare, f"a {key_type}, b {key_type}")
+    filled = crowd.join(items, "digest").repartition(*keys).sortWithinPartitions(*keys, "node")
+    return filled.mapInArrow(compare, f"bucket long, a {key_type}, b {key_type}")
 
 
 def _blocks(documents: Column, total: Column) -> Column:
@@ -196,13 +198,15 @@ def _numbers(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
-def _block_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
-    """Block pairs of the buckets whose documents are not yet in one group.
+def _block_pairs(crowd: DataFrame, links: DataFrame) -> DataFrame:
+    """Block pairs of the buckets whose documents their ``links`` do not join into one group.
 
     The documents outside a bucket's largest group are compared with each other and with that
     group; documents of the largest group need no further links among themselves.
     """
-    grouped = crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # The first document of a bucket is the smallest of every block, so its group has one name in all.
+    joined = links.select("bucket", F.col("a").alias("node"), F.col("b").alias("component"))
+    grouped = crowd.join(joined, ["bucket", "node"], "left").withColumn("component", F.coalesce("component", "node"))
     sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("total"))
     largest = F.max(F.struct("documents", "total", "component"))
     split = (
@@ -261,11 +265,13 @@ def near_duplicate_groups(
     texts = documents.select(documents[f"`{id_column}`"].alias("node"), documents[f"`{text_column}`"].alias("text"))
     own = F.when(F.col("is_first"), _numbers(F.col("blocks"))).otherwise(F.array(F.pmod(held, "blocks")))
     blocks = crowd.select("bucket", "digest", "node", F.explode(own).alias("low")).withColumn("high", F.col("low"))
-    groups = connected_components(_links(blocks, texts, percent))
-    apart = materialize(_block_pairs(crowd.where("blocks > 1"), groups))
-    if not apart.isEmpty():
-        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(found.union(_links(apart, texts, percent)))
+    links = materialize(_links(blocks, texts, percent))
+    crowded = crowd.where("blocks > 1")
+    if not crowded.isEmpty():
+        apart = materialize(_block_pairs(crowded, links))
+        if not apart.isEmpty():
+            links = links.union(_links(apart, texts, percent))
+    groups = connected_components(links)
     named = sets.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "key")
     return sketched.join(named, "digest", "left").select(
