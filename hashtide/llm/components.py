@@ -20,14 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     pairs = materialize(pairs)
-    state = _state(pairs)
-    while True:
+    while not _are_stars(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _hang(both, F.col("b") > F.col("a"))
         pairs = materialize(_hang(larger, F.lit(True)))
-        previous, state = state, _state(pairs)
-        if state == previous:
-            break
     stars = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
 
@@ -39,10 +35,11 @@ def _hang(pairs: DataFrame, moved: F.Column) -> DataFrame:
     return onto.union(smallest.select("a", F.col("root").alias("b"))).where("a <> b").distinct()
 
 
-def _state(pairs: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    low = F.xxhash64("a", "b").bitwiseAND(F.lit((1 << 31) - 1))
-    return tuple(pairs.agg(F.count("*"), F.sum(low)).first())
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` that itself hangs on nothing."""
+    ends = pairs.select("a", F.lit(1).alias("up")).union(pairs.select("b", F.lit(0).alias("up")))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.count("*").alias("links"))
+    return nodes.where("up > 0 and links > 1").isEmpty()
 
 
 def roots(linked: np.ndarray) -> np.ndarray:
