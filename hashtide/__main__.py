@@ -1,8 +1,12 @@
-"""Command line: list the reports, or run one over a folder of landed tables.
+"""Command line: list the reports, run one over a folder of landed tables, or follow a feed.
 
     python -m hashtide list
     python -m hashtide run trending_hashtags /data/landing --rows 20
     python -m hashtide run hashtag_report /data/landing --out /data/reports/hashtag_report
+    python -m hashtide stream trending_hashtags /data/feed /data/reports/live --checkpoint /shared/live
+
+``stream`` follows a folder of raw feed files until it is stopped, and goes on from its
+checkpoint when started again.
 """
 
 from __future__ import annotations
@@ -13,6 +17,28 @@ from pyspark.sql import SparkSession
 
 from hashtide.plans.catalog import REPORTS
 from hashtide.session import configure
+from hashtide.streaming import jobs
+from hashtide.streaming.sources import read_feed_stream
+
+FEED_JOBS = {
+    "ingest": jobs.start_ingest,
+    "trending_hashtags": jobs.start_feed_trending,
+    "batch_top_words": jobs.start_feed_batch_top_words,
+}
+
+
+def follow_feed(spark: SparkSession, job: str, feed: str, out: str, checkpoint: str, available_now: bool) -> None:
+    """Run a feed job: results go to ``out/result``, rejected lines to ``out/quarantine``."""
+    trigger = {"availableNow": True} if available_now else None
+    started = FEED_JOBS[job](read_feed_stream(spark, feed), f"{out}/result", f"{out}/quarantine", checkpoint, trigger=trigger)
+    queries = started if isinstance(started, tuple) else (started,)
+    if not available_now:
+        # If one of a job's queries ends, the job ends.
+        spark.streams.awaitAnyTermination()
+    for query in queries:
+        if not available_now:
+            query.stop()
+        query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,6 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables", help="folder holding the landed tables as {name}.parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to show when --out is not given")
     run.add_argument("--out", help="write the result as Parquet to this folder instead of showing it")
+    stream = sub.add_parser("stream", help="follow a folder of raw feed files")
+    stream.add_argument("name", choices=sorted(FEED_JOBS))
+    stream.add_argument("feed", help="folder that raw feed files land in, one JSON record per line")
+    stream.add_argument("out", help="folder for results and rejected lines")
+    stream.add_argument("--checkpoint", required=True, help="folder that keeps the job's progress")
+    stream.add_argument("--available-now", action="store_true", help="stop when all present files are read")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -31,6 +63,9 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
         return
     spark = configure(SparkSession.builder.appName(f"hashtide-{args.name}").getOrCreate())
+    if args.command == "stream":
+        follow_feed(spark, args.name, args.feed, args.out, args.checkpoint, args.available_now)
+        return
     result = REPORTS[args.name](spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -16,6 +16,7 @@ an input.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,14 @@ from hashtide.functions.text import is_ascii
 from hashtide.functions.time import LATENESS_SECONDS, event_time, within_lateness
 from hashtide.operators import feed, ranking, sketch, tokens, windows
 from hashtide.session import RECOMMENDED_CONF
-from hashtide.streaming import sinks
+from hashtide.streaming import late, sinks
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
-# Append times of a topic are ordered per partition only; this much disorder across
-# partitions is tolerated before a message counts as late.
+# Append times of a topic are ordered within a partition, up to this much. Streams of single
+# partitions keep a slow one's messages on time, however far behind it is.
 TOPIC_WATERMARK_DELAY = "10 seconds"
+# Landed files may be picked up this much out of order before their lines count as late.
+LANDING_WATERMARK_DELAY = "30 seconds"
 _IDLE_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Written into a checkpoint whose open windows have been reported.
 _FINISHED = "finished"
@@ -71,13 +74,19 @@ def _is_finished(spark: SparkSession, checkpoint: str) -> bool:
         return False
 
 
-def _start(df_writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(
+    df_writer, checkpoint: str, trigger: dict | None, name: str | None, out_dir: str | None = None
+) -> StreamingQuery:
+    """Start a query; a windowed one, which has an ``out_dir``, reports what came too late."""
     if _is_finished(SparkSession.active(), checkpoint):
         raise ValueError(f"{checkpoint} was finished: its open windows are reported, a new run needs a new checkpoint")
     w = df_writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    query = w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    if out_dir:
+        late.report_late_counts(query, out_dir)
+    return query
 
 
 def _line_tokens(lines: DataFrame, hashtags_only: bool) -> DataFrame:
@@ -128,7 +137,7 @@ def start_ranked_windows(
     counts = windows.windowed_counts(keyed, ts_col, key_col, key, count, length_s, slide_s,
                                      start_name=start_name, end_name=end_name)
     rank = RankWindows(out_dir, key, count, end_name, k)
-    return _start(counts.writeStream.outputMode("append").foreachBatch(rank), checkpoint, trigger, name)
+    return _start(counts.writeStream.outputMode("append").foreachBatch(rank), checkpoint, trigger, name, out_dir)
 
 
 def start_trending(
@@ -137,7 +146,7 @@ def start_trending(
     checkpoint: str,
     hashtags_only: bool = True,
     k: int = ranking.TOP_K,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = LANDING_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -200,7 +209,7 @@ def start_fm_estimates(
     lines: DataFrame,
     out_dir: str,
     checkpoint: str,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = LANDING_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -211,7 +220,8 @@ def start_fm_estimates(
     """
     tagged = _line_tokens(lines.withWatermark("arrived_at", watermark_delay), True)
     ranks = windows.windowed_agg(tagged, "arrived_at", [], [sketch.max_rank("token").alias("_rank")])
-    return _start(ranks.writeStream.outputMode("append").foreachBatch(FmEstimates(out_dir)), checkpoint, trigger, name)
+    return _start(ranks.writeStream.outputMode("append").foreachBatch(FmEstimates(out_dir)), checkpoint, trigger, name,
+                  out_dir)
 
 
 class HashtagReport:
@@ -259,7 +269,7 @@ def start_hashtag_report(
     out_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = LANDING_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -267,7 +277,7 @@ def start_hashtag_report(
     watermarked = lines.withWatermark("arrived_at", watermark_delay)
     counts = windows.windowed_counts(_line_tokens(watermarked, True), "arrived_at", "token", "hashtag", "hashtag_count")
     report = HashtagReport(out_dir, k)
-    return _start(counts.writeStream.outputMode("append").foreachBatch(report), checkpoint, trigger, name)
+    return _start(counts.writeStream.outputMode("append").foreachBatch(report), checkpoint, trigger, name, out_dir)
 
 
 def _previous_running_rank(spark, running_dir: str, batch_id: int) -> int:
@@ -396,7 +406,7 @@ def start_fm_running(
 
 
 def start_batch_top_words(
-    messages: DataFrame,
+    messages: DataFrame | list[DataFrame],
     out_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
@@ -405,14 +415,17 @@ def start_batch_top_words(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Top-k words of each 2 s batch of topic messages, each batch reported once."""
+    """Top-k words of each 2 s batch of topic messages, each batch reported once.
+
+    Give one stream per topic partition where partitions may lag (see :func:`_message_tokens`).
+    """
     toks = _message_tokens(messages, watermark_delay)
     return start_ranked_windows(toks, "msg_ts", "token", "word", "word_count", out_dir, checkpoint, seconds, seconds, k,
                                 trigger, name)
 
 
 def start_topic_trending(
-    messages: DataFrame,
+    messages: DataFrame | list[DataFrame],
     out_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
@@ -420,17 +433,25 @@ def start_topic_trending(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Sliding 30 s, every 10 s, top-k words of topic messages."""
+    """Sliding 30 s, every 10 s, top-k words of topic messages, given like those of
+    :func:`start_batch_top_words`."""
     toks = _message_tokens(messages, watermark_delay)
     return start_ranked_windows(toks, "msg_ts", "token", "word", "word_count", out_dir, checkpoint, k=k,
                                 trigger=trigger, name=name)
 
 
-def _message_tokens(messages: DataFrame, watermark_delay: str) -> DataFrame:
+def _message_tokens(messages: DataFrame | list[DataFrame], watermark_delay: str) -> DataFrame:
+    """Words of one stream of messages, or of several with a watermark each.
+
+    Windows close by the slowest of the watermarks, so with a stream per topic partition no
+    message is late because its partition is behind. A partition that never had a message
+    keeps all windows open: leave it out until it is used.
+    """
     from hashtide.operators.messages import message_text
 
-    text = message_text(messages.withWatermark("msg_ts", watermark_delay))
-    return tokens.tokenize(text, "text", keep=["msg_ts"])
+    streams = [messages] if isinstance(messages, DataFrame) else messages
+    timed = reduce(DataFrame.unionByName, [stream.withWatermark("msg_ts", watermark_delay) for stream in streams])
+    return tokens.tokenize(message_text(timed), "text", keep=["msg_ts"])
 
 
 def start_late_trending(
@@ -551,7 +572,7 @@ def start_console_report(
     key, count = ("hashtag", "hashtag_count") if hashtags_only else ("word", "word_count")
     title = "Top 10 Hashtags" if hashtags_only else "Top 10 Words"
     counts = windows.windowed_counts(
-        _line_tokens(lines.withWatermark("arrived_at", "0 seconds"), hashtags_only), "arrived_at", "token", key, count
+        _line_tokens(lines.withWatermark("arrived_at", LANDING_WATERMARK_DELAY), hashtags_only), "arrived_at", "token", key, count
     )
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -586,7 +607,7 @@ def start_feed_trending(
     quarantine_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = LANDING_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -610,7 +631,7 @@ def start_feed_batch_top_words(
     checkpoint: str,
     k: int = ranking.TOP_K,
     seconds: int = windows.BATCH_SECONDS,
-    watermark_delay: str = "0 seconds",
+    watermark_delay: str = LANDING_WATERMARK_DELAY,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:

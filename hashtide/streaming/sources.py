@@ -6,6 +6,8 @@ stream and a stored table alike.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,40 @@ def read_kafka(
     return kafka_columns(reader.load())
 
 
+def read_kafka_partitions(
+    spark: SparkSession, bootstrap_servers: str, partitions: list[int], topic: str = POSTS_TOPIC, starting_offsets: str = "earliest"
+) -> list[DataFrame]:
+    """One stream per topic partition, for windows that wait for the slowest of them."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("startingOffsets", starting_offsets)
+        .option("failOnDataLoss", "true")
+    )
+    return [kafka_columns(reader.option("assign", json.dumps({topic: [part]})).load()) for part in partitions]
+
+
+def split_partitions(messages: DataFrame, partitions: list[int]) -> list[DataFrame]:
+    """Landed messages as one stream per topic partition, like :func:`read_kafka_partitions`."""
+    return [messages.where(F.col("part_no") == part) for part in partitions]
+
+
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of raw feed files, one JSON record per line, in the columns of ``feed_lines``.
+
+    ``landed_at`` is the file's modification time. ``line_id`` is a hash of the file and the
+    line, the same in every run; equal lines of one file share it.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
+    )
+
+
 def kafka_columns(raw: DataFrame) -> DataFrame:
     """Rename a Kafka source's columns to the landed-table names."""
     return raw.select(

@@ -18,3 +18,17 @@ def test_run_shows_a_report(spark, sf0001, capsys):
 def test_run_writes_a_report(spark, sf0001, tmp_path):
     main(["run", "fm_ranks", sf0001, "--out", str(tmp_path / "fm_ranks")])
     assert spark.read.parquet(str(tmp_path / "fm_ranks")).count() == REPORTS["fm_ranks"](spark, sf0001).count()
+
+
+def test_stream_follows_a_feed_and_resumes(spark, tmp_path):
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    feed.mkdir()
+    command = ["stream", "ingest", str(feed), out, "--checkpoint", str(tmp_path / "checkpoint"), "--available-now"]
+    # Made-up feed records; the feed job keeps English posts with a hashtag.
+    for name in ("first", "second"):
+        (feed / f"{name}.json").write_text(f'{{"text":"{name} #post","lang":"en"}}\nnot json\n')
+        main(command)
+    texts = [r.value for r in spark.read.text(f"{out}/result").collect()]
+    rejects = spark.read.parquet(f"{out}/quarantine")
+    assert sorted(texts) == ["first #post", "second #post"]
+    assert [r.value for r in rejects.collect()] == ["not json", "not json"]

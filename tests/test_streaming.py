@@ -51,7 +51,7 @@ def test_trending_stream_equals_batch(spark, sf001, scratch):
     src = f"{scratch}/lines"
     land(sf001, "socket_lines", "arrived_at", 4, src)
     stream = read_table_stream(spark, src, "socket_lines", max_files_per_trigger=1)
-    run(jobs.start_trending(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=AVAILABLE_NOW))
+    run(jobs.start_trending(stream, f"{scratch}/out", f"{scratch}/ckpt", watermark_delay="0 seconds", trigger=AVAILABLE_NOW))
     streamed = sinks.read_batches(spark, f"{scratch}/out")
     assert streamed.select("batch_id").distinct().count() >= 3
     expected, last = closed_prefix(socket_reports.trending_hashtags(spark, sf001), streamed)
@@ -311,7 +311,7 @@ def test_restart_with_late_and_empty_input(spark, scratch):
         t0 = _land_lines(spark, src, f"run{i}", rows)
         def stream():
             return read_table_stream(spark, src, "socket_lines")
-        run(jobs.start_hashtag_report(stream(), report, f"{scratch}/ckpt-report", trigger=AVAILABLE_NOW))
+        run(jobs.start_hashtag_report(stream(), report, f"{scratch}/ckpt-report", watermark_delay="0 seconds", trigger=AVAILABLE_NOW))
         run(jobs.start_running_totals(stream(), totals, f"{scratch}/ckpt-totals", trigger=AVAILABLE_NOW))
         run(jobs.start_fm_running(stream(), fm, f"{scratch}/ckpt-fm", trigger=AVAILABLE_NOW))
         emitted = sinks.read_batches(spark, report).toPandas()
