@@ -10,8 +10,9 @@ A turn is written as ``<|role name|>`` (the name only for users), a line break,
 ``<|end|>`` and a line break. The learned span of an assistant's turn is its text and the end
 mark. Marks that a text itself contains are broken up, so a text cannot open or close a turn.
 
-Long conversations come in parts of ``part_turns`` turn numbers; the parts of a perspective, in
-order of ``part``, are its dialogue, and no row grows with the conversation.
+Long conversations come in parts of ``part_turns`` turn numbers and at most ``PART_ROWS`` turns;
+the parts of a perspective, in order of ``part``, are its dialogue, and no row grows with the
+conversation.
 
 Nulls, ties and repeats: a null or empty speaker is called ``unknown``; a null text is empty; a
 null turn number comes before all others; rows with the same turn number follow each other in
@@ -21,12 +22,16 @@ a null conversation id form one conversation; an empty table gives an empty resu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashtide.session import materialize
+
 PART_TURNS = 64
-# Rows that one part may hold before rows with the same turn number are spread over more.
+# Turns that one part may hold.
 PART_ROWS = 256
+# Characters of a text that decide which task sorts it; the driver sees a sample of them.
+SORTED_CHARACTERS = 250
 END = "<|end|>"
 
 
@@ -40,6 +45,33 @@ def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
+def _numbered(turns: DataFrame, run: list[str]) -> DataFrame:
+    """Each distinct turn once, with its ``copies`` and how many turns of its ``run`` come before it
+    (``first``).
+
+    Tasks sort ranges of turns, so a run of any length is shared among them, and what earlier tasks
+    hold of it is added.
+    """
+    distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"))
+    dealt = distinct.repartitionByRange(
+        "conv_id", "turn", "speaker", F.substring("text", 1, SORTED_CHARACTERS)
+    ).withColumn("task", F.spark_partition_id())
+    within = Window.partitionBy("task", *run).orderBy("turn", "speaker", "text").rowsBetween(Window.unboundedPreceding, 0)
+    sorted_turns = materialize(dealt.withColumn("first", F.sum("copies").over(within) - F.col("copies")))
+    before = Window.partitionBy(*run).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first run of a task can have begun in an earlier one.
+    begun = (
+        sorted_turns.groupBy("task", *run).agg(F.sum("copies").alias("turns"))
+        .select(F.struct("task", *run).alias("at"), F.sum("turns").over(before).alias("earlier"))
+        .where("earlier > 0")
+    )
+    return (
+        sorted_turns.join(F.broadcast(begun), F.struct("task", *run) == F.col("at"), "left")
+        .withColumn("first", F.col("first") + F.coalesce("earlier", F.lit(0)))
+        .drop("task", "at", "earlier")
+    )
+
+
 def render_perspectives(
     conversations: DataFrame,
     conversation: str = "conv_id",
@@ -57,30 +89,18 @@ def render_perspectives(
         _plain(name).alias("speaker"),
         _plain(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("text"),
     ).withColumn("block", F.floor(F.col("turn") / part_turns))
-    # Conversations can repeat a turn number any number of times. Blocks with too many rows are
-    # cut at every turn number, and a turn number's own rows by a hash of their text.
-    same_turn = turns.groupBy("conv_id", "block", "turn").agg(F.count("*").alias("rows"))
-    crowded = (
-        same_turn.groupBy("conv_id", "block")
-        .agg(F.sum("rows").alias("rows"), F.collect_list(F.struct("turn", "rows")).alias("turns"))
-        .where(F.col("rows") > PART_ROWS)
-        .select(F.struct("conv_id", "block").alias("at"), F.map_from_entries("turns").alias("crowd"))
-    )
-    placed = turns.join(crowded, F.struct("conv_id", "block").eqNullSafe(F.col("at")), "left").select(
-        "conv_id",
-        F.struct(
-            "block",
-            F.when(F.col("crowd").isNotNull(), F.col("turn")).alias("turn"),
-            F.when(
-                F.col("crowd").isNotNull(),
-                F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.element_at("crowd", F.col("turn")) / PART_ROWS)),
-            ).alias("split"),
-        ).alias("part"),
-        F.struct("turn", "speaker", "text").alias("said"),
+    numbered = _numbered(turns, ["conv_id", "block"])
+    split = F.sequence(F.floor(F.col("first") / PART_ROWS), F.floor((F.col("first") + F.col("copies") - 1) / PART_ROWS))
+    start = F.col("split") * PART_ROWS
+    copies = F.least(F.col("first") + F.col("copies"), start + PART_ROWS) - F.greatest("first", start)
+    parts = (
+        numbered.withColumn("split", F.explode(split))
+        .groupBy("conv_id", F.struct("block", "split").alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", copies.cast("int").alias("copies")))).alias("said"))
+        .withColumn("said", F.flatten(F.transform("said", lambda s: F.array_repeat(s, s["copies"]))))
     )
-    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
     people = (
-        turns.where(F.col("speaker") != "system").select("conv_id", F.col("speaker").alias("perspective")).distinct()
+        numbered.where(F.col("speaker") != "system").select("conv_id", F.col("speaker").alias("perspective")).distinct()
         .withColumnRenamed("conv_id", "of")
     )
     views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")

@@ -111,6 +111,16 @@ def test_long_conversations_come_in_bounded_parts(spark):
     assert sum(p.turns for p in parts if p.conv_id == 2) == 6000 and max(p.turns for p in parts) < 500
 
 
+def test_equal_turns_are_spread_over_bounded_parts_in_order(spark):
+    said = [(None, None, "ann", None)] * 2000 + [(None, 1, "ann", f"t{i % 700:03}") for i in range(1400)] + [(None, 1, "bob", "t")] * 300
+    rows = spark.createDataFrame(said, "conv_id long, turn int, role string, text string").repartition(5)
+    parts = chat_format.render_perspectives(rows).where("perspective = 'ann'").orderBy("part").collect()
+    assert max(p.turns for p in parts) <= 256
+    learned = [p.text[a:b].removesuffix("<|end|>") for p in parts for a, b in p.learned]
+    assert learned == [""] * 2000 + sorted(f"t{i % 700:03}" for i in range(1400))
+    assert "".join(p.text for p in parts).endswith("<|user bob|>\nt<|end|>\n" * 300)
+
+
 def test_no_conversations(spark):
     rows = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat_format.render_perspectives(rows).count() == 0
