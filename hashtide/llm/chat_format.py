@@ -10,9 +10,8 @@ A turn is written as ``<|role name|>`` (the name only for users), a line break,
 ``<|end|>`` and a line break. The learned span of an assistant's turn is its text and the end
 mark. Marks that a text itself contains are broken up, so a text cannot open or close a turn.
 
-Long conversations come in parts of ``part_turns`` turn numbers and at most ``PART_ROWS`` turns;
-the parts of a perspective, in order of ``part``, are its dialogue, and no row grows with the
-conversation.
+Long conversations come in parts of ``part_turns`` turns, whatever their turn numbers; the parts of
+a perspective, in order of ``part``, are its dialogue, and no row grows with the conversation.
 
 Nulls, ties and repeats: a null or empty speaker is called ``unknown``; a null text is empty; a
 null turn number comes before all others; rows with the same turn number follow each other in
@@ -27,9 +26,7 @@ from pyspark.sql import functions as F
 
 from hashtide.session import materialize
 
-PART_TURNS = 64
-# Turns that one part may hold.
-PART_ROWS = 256
+PART_TURNS = 256
 # Characters of a text that decide which task sorts it; the driver sees a sample of them.
 SORTED_CHARACTERS = 250
 END = "<|end|>"
@@ -45,28 +42,28 @@ def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
-def _numbered(turns: DataFrame, run: list[str]) -> DataFrame:
-    """Each distinct turn once, with its ``copies`` and how many turns of its ``run`` come before it
-    (``first``).
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each distinct turn once, with its ``copies`` and how many turns of its conversation come
+    before it (``first``).
 
-    Tasks sort ranges of turns, so a run of any length is shared among them, and what earlier tasks
-    hold of it is added.
+    Tasks sort ranges of turns, so a conversation of any length is shared among them, and what
+    earlier tasks hold of it is added.
     """
     distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"))
     dealt = distinct.repartitionByRange(
         "conv_id", "turn", "speaker", F.substring("text", 1, SORTED_CHARACTERS)
     ).withColumn("task", F.spark_partition_id())
-    within = Window.partitionBy("task", *run).orderBy("turn", "speaker", "text").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("task", "conv_id").orderBy("turn", "speaker", "text").rowsBetween(Window.unboundedPreceding, 0)
     sorted_turns = materialize(dealt.withColumn("first", F.sum("copies").over(within) - F.col("copies")))
-    before = Window.partitionBy(*run).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first run of a task can have begun in an earlier one.
+    before = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first conversation of a task can have begun in an earlier one.
     begun = (
-        sorted_turns.groupBy("task", *run).agg(F.sum("copies").alias("turns"))
-        .select(F.struct("task", *run).alias("at"), F.sum("turns").over(before).alias("earlier"))
+        sorted_turns.groupBy("task", "conv_id").agg(F.sum("copies").alias("turns"))
+        .select(F.struct("task", "conv_id").alias("at"), F.sum("turns").over(before).alias("earlier"))
         .where("earlier > 0")
     )
     return (
-        sorted_turns.join(F.broadcast(begun), F.struct("task", *run) == F.col("at"), "left")
+        sorted_turns.join(F.broadcast(begun), F.struct("task", "conv_id") == F.col("at"), "left")
         .withColumn("first", F.col("first") + F.coalesce("earlier", F.lit(0)))
         .drop("task", "at", "earlier")
     )
@@ -80,22 +77,23 @@ def render_perspectives(
     text: str = "text",
     part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """One row per conversation, perspective and part: ``conv_id, perspective, part`` (a sortable
-    struct), ``turns, text`` and ``learned``, an array of (start, end) in characters."""
+    """One row per conversation, perspective and part: ``conv_id, perspective, part`` (from 0),
+    ``turns, text`` and ``learned``, an array of (start, end) in characters."""
     name = F.coalesce(F.nullif(F.trim(F.col(f"`{speaker}`")), F.lit("")), F.lit("unknown"))
     turns = conversations.select(
         F.col(f"`{conversation}`").alias("conv_id"),
         F.coalesce(F.col(f"`{turn}`").cast("long"), F.lit(-1)).alias("turn"),
         _plain(name).alias("speaker"),
         _plain(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("text"),
-    ).withColumn("block", F.floor(F.col("turn") / part_turns))
-    numbered = _numbered(turns, ["conv_id", "block"])
-    split = F.sequence(F.floor(F.col("first") / PART_ROWS), F.floor((F.col("first") + F.col("copies") - 1) / PART_ROWS))
-    start = F.col("split") * PART_ROWS
-    copies = F.least(F.col("first") + F.col("copies"), start + PART_ROWS) - F.greatest("first", start)
+    )
+    numbered = _numbered(turns)
+    end = F.col("first") + F.col("copies")
+    held_by = F.sequence(F.floor(F.col("first") / part_turns), F.floor((end - 1) / part_turns))
+    start = F.col("part") * part_turns
+    copies = F.least(end, start + part_turns) - F.greatest("first", start)
     parts = (
-        numbered.withColumn("split", F.explode(split))
-        .groupBy("conv_id", F.struct("block", "split").alias("part"))
+        numbered.withColumn("part", F.explode(held_by))
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", copies.cast("int").alias("copies")))).alias("said"))
         .withColumn("said", F.flatten(F.transform("said", lambda s: F.array_repeat(s, s["copies"]))))
     )

@@ -121,6 +121,16 @@ def test_equal_turns_are_spread_over_bounded_parts_in_order(spark):
     assert "".join(p.text for p in parts).endswith("<|user bob|>\nt<|end|>\n" * 300)
 
 
+def test_parts_are_cut_by_turns_whatever_their_numbers(spark):
+    group = [(1, i // 5, "ab"[i % 2], f"t{i}") for i in range(320)]
+    sparse = [(2, i * 1000, "ab"[i % 2], f"t{i}") for i in range(200)]
+    rows = spark.createDataFrame(group + sparse, "conv_id long, turn int, role string, text string")
+    parts = chat_format.render_perspectives(rows).where("perspective = 'a'").orderBy("conv_id", "part").collect()
+    assert [(p.conv_id, p.part, p.turns) for p in parts] == [(1, 0, 256), (1, 1, 64), (2, 0, 200)]
+    whole = "".join(p.text for p in parts if p.conv_id == 1)
+    assert re.findall(r"t\d+", whole) == [t for _, _, _, t in sorted(group)]
+
+
 def test_no_conversations(spark):
     rows = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat_format.render_perspectives(rows).count() == 0
