@@ -8,7 +8,8 @@ so a text that switches between languages is labelled word by word. A document's
 one with the largest share of its words, and its score is that share.
 
 The model is fitted on at most ``documents_each`` documents and ``characters_each`` characters
-per language, chosen by a hash of the id. Documents are in one language, so their texts are cut
+per language, chosen by a hash of the id. A document longer than all these characters gives a run
+of words from its middle. Documents are in one language, so their texts are cut
 into short runs and these are strung together at random; this teaches the transitions.
 
 Words are runs of letters, lowered. Nulls and odd input: a text that is null or has no letter is
@@ -40,6 +41,8 @@ GROUPS = (2, 3, 4)
 RUN_WORDS = (4, 40)
 SEQUENCE = 64
 NOT_LETTERS = r"[^\pL\pM]+"
+# The first and last word of a run, which may be cut, unless the run is one word.
+CUT_WORDS = r"^[\pL\pM]+(?=[^\pL\pM])|(?<=[^\pL\pM])[\pL\pM]+$"
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -231,14 +234,20 @@ def fit_language_model(
     )
     room, chosen = Counter(), []
     for row in ranked.where(F.col("rank") <= documents_each).orderBy("language", "rank").collect():
-        if room[row.language] + row.size <= characters_each:
-            room[row.language] += row.size
-            chosen.append((row.id, row.language, row.size))
+        taken = row.size if row.size <= characters_each else max(1, characters_each // documents_each)
+        if room[row.language] + taken <= characters_each:
+            room[row.language] += taken
+            chosen.append((row.id, row.language, row.size, taken))
     if not chosen:
         return fit([], [])
     key = rows.schema["id"].dataType.simpleString()
-    wanted = rows.sparkSession.createDataFrame(chosen, f"id {key}, language string, size int").distinct()
-    picked = rows.withColumn("size", F.length("text")).join(F.broadcast(wanted), ["id", "language", "size"]).select("id", "text", "language").collect()
+    wanted = rows.sparkSession.createDataFrame(chosen, f"id {key}, language string, size int, taken int").distinct()
+    run = F.substring("text", F.floor((F.col("size") - F.col("taken")) / 2).cast("int") + 1, F.col("taken"))
+    text = F.when(F.col("taken") < F.col("size"), F.regexp_replace(run, CUT_WORDS, "")).otherwise(F.col("text"))
+    picked = (
+        rows.withColumn("size", F.length("text")).join(F.broadcast(wanted), ["id", "language", "size"])
+        .select("id", text.alias("text"), "language").collect()
+    )
     picked.sort(key=lambda row: (row.language, row.id, row.text))
     return fit([row.text for row in picked], [row.language for row in picked])
 
