@@ -95,9 +95,14 @@ def _scaled(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def marginals(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def marginals(
+    emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, moves: np.ndarray | None = None
+) -> np.ndarray:
     """Probability of each label for each word, by the forward-backward algorithm.
 
+    The expected number of moves from each label to each between neighbouring words is added to
+    ``moves``, if given.
+
     Texts are cut into segments of equal length. What a segment does to any distribution before
     or behind it is a small matrix, found for all segments at once; these carry the messages from
     segment to segment, and a last pass goes through the words of all segments at once.
@@ -129,13 +134,21 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarra
     for step in range(2, longest + 1):
         now = first[1:][segments >= step] - step
         behind[now] = _scaled(np.einsum("nij,nj->ni", through[now + 1], behind[now + 1]))
-    forward = np.empty_like(weights)
+    entry, forward = before, np.empty_like(weights)
+    continued = np.ones(first[-1], bool)
+    continued[first[:-1][segments > 0]] = False
     for step in range(SEQUENCE):
         before = np.where(used[:, step, None], _scaled((before @ move) * weights[:, step]), before)
         forward[:, step] = before
     for step in range(SEQUENCE - 1, -1, -1):
         forward[:, step] *= behind
-        behind = np.where(used[:, step, None], _scaled((behind * weights[:, step]) @ move.T), behind)
+        ahead = behind * weights[:, step]
+        if moves is not None:
+            paired = used[:, step] if step else continued
+            reached, following = (forward[:, step - 1] if step else entry)[paired], ahead[paired]
+            total = ((reached @ move) * following).sum(axis=1, keepdims=True)
+            moves += move * (reached.T @ (following / total))
+        behind = np.where(used[:, step, None], _scaled(ahead @ move.T), behind)
     return _scaled(forward[at])
 
 
@@ -203,7 +216,8 @@ def fit(texts: list[str], languages: list[str], rounds: int = 15, rate: float =
     counted = np.zeros_like(model.transitions)
     np.add.at(counted, (label[:-1][follows], label[1:][follows]), 1)
     for _ in range(rounds):
-        guess = marginals(model.emissions(distinct)[numbers], model.transitions, ends)
+        expected = np.zeros_like(model.transitions)
+        guess = marginals(model.emissions(distinct)[numbers], model.transitions, ends, expected)
         error = (truth - guess) / len(order)
         slope = np.zeros_like(model.weights)
         for k in range(len(names)):
@@ -212,8 +226,6 @@ def fit(texts: list[str], languages: list[str], rounds: int = 15, rate: float =
         slope[-1] = 0
         squares += slope**2
         model.weights += rate * slope / np.sqrt(squares)
-        # Expected moves, taking neighbouring words' probabilities as they are given the text.
-        expected = guess[:-1][follows].T @ guess[1:][follows]
         change = (counted - expected) / len(order)
         moved += change**2
         model.transitions += rate * change / np.sqrt(moved)
