@@ -17,6 +17,7 @@ from hashtide.llm import (
     decontamination,
     embedding_duplicates,
     language_id,
+    license_scan,
     near_duplicates,
     packing,
     quality,
@@ -161,3 +162,24 @@ def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Licenses stated in each document, and where the license families are named."""
+    found = license_scan.scan_licenses(_table(spark, table_dir, "documents"))
+    named = F.filter("statements", lambda s: s["kind"] == "phrase")
+    starts = F.transform(named, lambda s: s["start"].cast("long"))
+
+    def listed(statements: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(statements, lambda s: s["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.filter("statements", lambda s: s["kept"] | (s["kind"] == "phrase"))).alias("labels"),
+        "score",
+    )
