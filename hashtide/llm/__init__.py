@@ -12,6 +12,7 @@ conversations) and can be used alone:
 * ``sharding`` -- stable assignment of rows to shards
 * ``embedding_duplicates`` -- groups of nearly equal vectors
 * ``license_scan`` -- license statements in texts
+* ``prefix_tree`` -- the tree of shared beginnings of conversations
 * ``hard_negatives`` -- vectors of other labels that are nearly as close as those of the same
 * ``url_filter`` -- allow and block rules for page addresses
 * ``secret_scan`` -- credentials found in texts, and their redaction
