@@ -12,26 +12,48 @@ checkpoint when started again.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hashtide.plans.catalog import REPORTS
 from hashtide.session import configure
-from hashtide.streaming import jobs
-from hashtide.streaming.sources import read_feed_stream
+from hashtide.streaming import jobs, landing
+
+def _relayed(start: Callable, **options) -> Callable:
+    """A job over socket lines as one over the feed, whose subscribed posts are its lines."""
+
+    def started(lines: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> tuple:
+        report = start(jobs.relayed_lines(lines), out, f"{checkpoint}/report", trigger=trigger, **options)
+        return report, jobs.start_quarantine(lines, quarantine, f"{checkpoint}/quarantine", trigger)
+
+    return started
+
 
 FEED_JOBS = {
+    "batch_top_words": jobs.start_feed_batch_top_words,
+    "current_posts": jobs.start_current_posts,
+    "fm_running_estimates": _relayed(jobs.start_fm_estimates),
+    "hashtag_report": _relayed(jobs.start_hashtag_report),
     "ingest": jobs.start_ingest,
+    "running_hashtag_totals": _relayed(jobs.start_running_totals),
+    "running_word_totals": _relayed(jobs.start_running_totals, hashtags_only=False),
     "trending_hashtags": jobs.start_feed_trending,
-    "batch_top_words": jobs.start_feed_batch_top_words,
+    "trending_words": _relayed(jobs.start_trending, hashtags_only=False),
 }
 
 
 def follow_feed(spark: SparkSession, job: str, feed: str, out: str, checkpoint: str, available_now: bool) -> None:
-    """Run a feed job: results go to ``out/result``, rejected lines to ``out/quarantine``."""
+    """Run a feed job: lines with their ids go to ``out/lines``, results to ``out/result`` and
+    rejected lines to ``out/quarantine``."""
     trigger = {"availableNow": True} if available_now else None
-    started = FEED_JOBS[job](read_feed_stream(spark, feed), f"{out}/result", f"{out}/quarantine", checkpoint, trigger=trigger)
-    queries = started if isinstance(started, tuple) else (started,)
+    files = landing.read_feed_files(spark, feed)
+    landed = landing.start_landing(files, f"{out}/lines", f"{out}/file_numbers", f"{checkpoint}/landing", trigger)
+    if available_now:
+        landed.awaitTermination()
+    lines = landing.read_feed_stream(spark, f"{out}/lines")
+    started = FEED_JOBS[job](lines, f"{out}/result", f"{out}/quarantine", f"{checkpoint}/{job}", trigger=trigger)
+    queries = (landed, *started) if isinstance(started, tuple) else (landed, started)
     if not available_now:
         # If one of a job's queries ends, the job ends.
         spark.streams.awaitAnyTermination()

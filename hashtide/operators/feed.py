@@ -96,32 +96,71 @@ def _integer(v: Column, path: str) -> Column:
     return F.when(_json_type(field) == "BIGINT", _vget(v, path, "bigint"))
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
-    """Typed post rows of the accepted lines, read from the declared record fields.
+def _post_fields(doc: Column) -> list[Column]:
+    """What a post's record holds besides its id.
 
-    ``created_at`` is ISO-8601 text in UTC; an absent or unparsable value gives null.
-    The point comes from ``coordinates.coordinates`` as ``[lon, lat]``. Lines that
-    :func:`classify` has been through already are not parsed again.
+    ``created_at`` is ISO-8601 text in UTC; an absent or unparsable value gives null. The point
+    comes from ``coordinates.coordinates`` as ``[lon, lat]``.
     """
-    c = lines if "_doc" in lines.columns else classify(lines)
-    doc = F.col("_doc")
     created_text = _vget(doc, "$.created_at", "string")
     created = F.coalesce(
         F.try_to_timestamp(created_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
         F.try_to_timestamp(created_text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
     )
-    out = c.filter(F.col("status") == ACCEPTED).select(
-        "line_id",
-        "landed_at",
-        _integer(doc, "$.id").alias("post_id"),
+    return [
         created.alias("created_at"),
         _integer(doc, "$.user.id").alias("author_id"),
         _vget(doc, "$.lang", "string").alias("lang"),
         _vget(doc, "$.text", "string").alias("text"),
         _vget(doc, "$.coordinates.coordinates[0]", "double").alias("lon"),
         _vget(doc, "$.coordinates.coordinates[1]", "double").alias("lat"),
+    ]
+
+
+def parse_posts(lines: DataFrame) -> DataFrame:
+    """Typed post rows of the accepted lines, read from the declared record fields.
+
+    Lines that :func:`classify` has been through already are not parsed again.
+    """
+    c = lines if "_doc" in lines.columns else classify(lines)
+    doc = F.col("_doc")
+    return c.filter(F.col("status") == ACCEPTED).select(
+        "line_id", "landed_at", _integer(doc, "$.id").alias("post_id"), *_post_fields(doc)
+    )
+
+
+def post_changes(lines: DataFrame) -> DataFrame:
+    """What each line does to a post: ``post_id, delivery`` or, for a delete notice, no delivery.
+
+    A delete notice is an object without a usable text whose ``delete.status.id`` is an integer.
+    """
+    c = classify(lines)
+    doc, accepted = F.col("_doc"), F.col("status") == ACCEPTED
+    notice = F.when(F.col("status") != MALFORMED_JSON, _integer(doc, "$.delete.status.id"))
+    delivery = F.when(accepted, F.struct("landed_at", "line_id", *_post_fields(doc)))
+    changes = c.select(F.when(accepted, _integer(doc, "$.id")).otherwise(notice).alias("post_id"), delivery.alias("delivery"))
+    return changes.filter(F.col("post_id").isNotNull())
+
+
+def post_states(changes: DataFrame) -> DataFrame:
+    """Per post: its ``latest`` delivery, the first and last time it came, ``deliveries`` and
+    ``withdrawn``."""
+    landed = F.col("delivery.landed_at")
+    return changes.groupBy("post_id").agg(
+        F.max("delivery").alias("latest"),
+        F.min(landed).alias("first_landed_at"),
+        F.max(landed).alias("last_landed_at"),
+        F.count("delivery").alias("deliveries"),
+        F.max(F.col("delivery").isNull()).alias("withdrawn"),
+    )
+
+
+def not_withdrawn(states: DataFrame) -> DataFrame:
+    """The current posts, each as its latest delivery has it."""
+    fields = ("created_at", "author_id", "lang", "text", "lon", "lat")
+    return states.filter(~F.col("withdrawn")).select(
+        "post_id", *[F.col(f"latest.{name}").alias(name) for name in fields], "first_landed_at", "last_landed_at", "deliveries"
     )
-    return out
 
 
 def subscribed(parsed: DataFrame, langs=DEFAULT_LANGS, box=DEFAULT_BOX, terms=DEFAULT_TERMS, match_all=False) -> DataFrame:

@@ -82,6 +82,7 @@ REPORTS: dict[str, Report] = {
     "rejected_records": feed_jobs.rejected_records,
     "feed_reject_summary": feed_jobs.feed_reject_summary,
     "parse_feed_posts": feed_jobs.parse_feed_posts,
+    "current_posts": continuous.current_posts,
     "ingest_feed_lines": continuous.ingest_feed_lines,
     "publish_feed_messages": continuous.publish_feed_messages,
     "feed_to_trending_hashtags": continuous.feed_to_trending_hashtags,

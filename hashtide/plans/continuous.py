@@ -40,6 +40,10 @@ HASHTAG_REPORT = RANKED_WINDOWS.format(key="hashtag", count="hashtag_count") + "
 FM_ESTIMATES = "window_start timestamp, window_end timestamp, fm_window bigint, fm_running bigint"
 TOTALS = "{key} string, total bigint"
 INGESTED = "line_id bigint, text string"
+CURRENT_POSTS = (
+    "post_id bigint, created_at timestamp, author_id bigint, lang string, text string, lon double, lat double, "
+    "first_landed_at timestamp, last_landed_at timestamp, deliveries bigint"
+)
 MESSAGES = "line_id bigint, msg_key binary, msg_value binary"
 
 
@@ -205,3 +209,16 @@ def publish_feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
         query = jobs.start_publish(lines, f"{out}_quarantine", ckpt, deliver, trigger=AVAILABLE_NOW)
     _await(query)
     return _reported(spark, out, MESSAGES)
+
+
+def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per feed post, its latest delivery, without posts withdrawn by delete notices (stream)."""
+    out, ckpt = _folders(spark, "current_posts")
+    lines = read_landed_stream(spark, table_dir, "feed_lines")
+    with jobs.replay(spark):
+        queries = jobs.start_current_posts(lines, out, f"{out}_quarantine", ckpt, trigger=AVAILABLE_NOW)
+    _await(*queries)
+    try:
+        return jobs.current_posts(spark, out)
+    except AnalysisException:
+        return spark.createDataFrame([], CURRENT_POSTS)

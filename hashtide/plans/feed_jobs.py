@@ -76,3 +76,8 @@ def feed_to_batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     toks = tokens.tokenize(posts, "text", keep=[TIME])
     counts = windows.tumbling_counts(toks, TIME, "token", "word", "word_count")
     return ranking.top_k_per_group(counts, ["batch_end"], "word_count", "word")
+
+
+def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per feed post, its latest delivery, without posts withdrawn by delete notices."""
+    return feed.not_withdrawn(feed.post_states(feed.post_changes(tables.feed_lines(spark, table_dir))))

@@ -74,7 +74,7 @@ def _is_finished(spark: SparkSession, checkpoint: str) -> bool:
         return False
 
 
-def _start(
+def start_query(
     df_writer, checkpoint: str, trigger: dict | None, name: str | None, out_dir: str | None = None
 ) -> StreamingQuery:
     """Start a query; a windowed one, which has an ``out_dir``, reports what came too late."""
@@ -137,7 +137,7 @@ def start_ranked_windows(
     counts = windows.windowed_counts(keyed, ts_col, key_col, key, count, length_s, slide_s,
                                      start_name=start_name, end_name=end_name)
     rank = RankWindows(out_dir, key, count, end_name, k)
-    return _start(counts.writeStream.outputMode("append").foreachBatch(rank), checkpoint, trigger, name, out_dir)
+    return start_query(counts.writeStream.outputMode("append").foreachBatch(rank), checkpoint, trigger, name, out_dir)
 
 
 def start_trending(
@@ -220,7 +220,7 @@ def start_fm_estimates(
     """
     tagged = _line_tokens(lines.withWatermark("arrived_at", watermark_delay), True)
     ranks = windows.windowed_agg(tagged, "arrived_at", [], [sketch.max_rank("token").alias("_rank")])
-    return _start(ranks.writeStream.outputMode("append").foreachBatch(FmEstimates(out_dir)), checkpoint, trigger, name,
+    return start_query(ranks.writeStream.outputMode("append").foreachBatch(FmEstimates(out_dir)), checkpoint, trigger, name,
                   out_dir)
 
 
@@ -277,7 +277,7 @@ def start_hashtag_report(
     watermarked = lines.withWatermark("arrived_at", watermark_delay)
     counts = windows.windowed_counts(_line_tokens(watermarked, True), "arrived_at", "token", "hashtag", "hashtag_count")
     report = HashtagReport(out_dir, k)
-    return _start(counts.writeStream.outputMode("append").foreachBatch(report), checkpoint, trigger, name, out_dir)
+    return start_query(counts.writeStream.outputMode("append").foreachBatch(report), checkpoint, trigger, name, out_dir)
 
 
 def _previous_running_rank(spark, running_dir: str, batch_id: int) -> int:
@@ -382,7 +382,7 @@ def start_running_totals(
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_parquet(batch, out_dir, batch_id)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, name)
+    return start_query(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, name)
 
 
 def latest_totals(spark, out_dir: str, key: str) -> DataFrame:
@@ -402,7 +402,7 @@ def start_fm_running(
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_parquet(batch, out_dir, batch_id)
 
-    return _start(est.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger, name)
+    return start_query(est.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger, name)
 
 
 def start_batch_top_words(
@@ -483,7 +483,7 @@ def start_late_trending(
     def write_dropped(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_parquet(batch, dropped_dir, batch_id)
 
-    side = _start(
+    side = start_query(
         dropped.writeStream.outputMode("complete").foreachBatch(write_dropped), f"{checkpoint}/dropped", trigger,
         f"{name}_dropped" if name else None,
     )
@@ -523,7 +523,7 @@ def start_ingest(
         finally:
             classified.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(land), checkpoint, trigger, name)
+    return start_query(lines.writeStream.foreachBatch(land), checkpoint, trigger, name)
 
 
 def start_publish(
@@ -557,7 +557,7 @@ def start_publish(
         finally:
             classified.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(relay), checkpoint, trigger, name)
+    return start_query(lines.writeStream.foreachBatch(relay), checkpoint, trigger, name)
 
 
 def start_console_report(
@@ -579,7 +579,7 @@ def start_console_report(
         ranked = ranking.top_k_per_group(batch, ["window_end"], count, key, k)
         sinks.print_report(sinks.report_lines(ranked, key, count, title))
 
-    return _start(counts.writeStream.outputMode("append").foreachBatch(show), checkpoint, trigger, name)
+    return start_query(counts.writeStream.outputMode("append").foreachBatch(show), checkpoint, trigger, name)
 
 
 def start_preview(
@@ -587,7 +587,7 @@ def start_preview(
 ) -> StreamingQuery:
     """Print up to ``rows`` records of every micro-batch, in no set order."""
     writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
-    return _start(writer, checkpoint, trigger, name)
+    return start_query(writer, checkpoint, trigger, name)
 
 
 def start_quarantine(
@@ -598,7 +598,7 @@ def start_quarantine(
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_parquet(feed.rejected_records(batch), quarantine_dir, batch_id)
 
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger, name)
+    return start_query(lines.writeStream.foreachBatch(write), checkpoint, trigger, name)
 
 
 def start_feed_trending(
@@ -643,3 +643,43 @@ def start_feed_batch_top_words(
                                 seconds, seconds, k, trigger, name)
     side = start_quarantine(lines, quarantine_dir, f"{checkpoint}/quarantine", trigger, f"{name}_quarantine" if name else None)
     return main, side
+
+
+def start_current_posts(
+    lines: DataFrame,
+    out_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep one row per post of the feed, without those withdrawn by delete notices.
+
+    The state of a post is its latest delivery, when it first and last came, how often, and
+    whether it was withdrawn. All of these combine in any order, so it makes no difference how the
+    feed is cut into micro-batches, or whether a notice comes before its post. State is kept for
+    every post, as a notice holds for good. Each batch writes the posts that it changed (see
+    :func:`current_posts`). Returns ``(posts, quarantine)``.
+    """
+    changed = feed.post_states(feed.post_changes(lines))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_parquet(batch, out_dir, batch_id)
+
+    main = start_query(changed.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/posts", trigger, name)
+    side = start_quarantine(lines, quarantine_dir, f"{checkpoint}/quarantine", trigger, f"{name}_quarantine" if name else None)
+    return main, side
+
+
+def current_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table of posts that :func:`start_current_posts` keeps, as of its last batch."""
+    states = sinks.read_batches(spark, out_dir)
+    columns = [c for c in states.columns if c not in ("post_id", "batch_id")]
+    latest = states.groupBy("post_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("state"))
+    return feed.not_withdrawn(latest.select("post_id", "state.*"))
+
+
+def relayed_lines(lines: DataFrame) -> DataFrame:
+    """The lines a socket receiver gets of the subscribed feed posts: ``arrived_at, value``."""
+    posts = feed.subscribed(feed.parse_posts(lines))
+    return tokens.split_lines(posts, "text", keep=["landed_at"], line_col="value").withColumnRenamed("landed_at", "arrived_at")

@@ -69,22 +69,6 @@ def split_partitions(messages: DataFrame, partitions: list[int]) -> list[DataFra
     return [messages.where(F.col("part_no") == part) for part in partitions]
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of raw feed files, one JSON record per line, in the columns of ``feed_lines``.
-
-    ``landed_at`` is the file's modification time. ``line_id`` is a hash of the file and the
-    line, the same in every run; equal lines of one file share it.
-    """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path).select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        "value",
-    )
-
-
 def kafka_columns(raw: DataFrame) -> DataFrame:
     """Rename a Kafka source's columns to the landed-table names."""
     return raw.select(

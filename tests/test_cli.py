@@ -1,7 +1,13 @@
 """The command line lists the reports and runs one."""
 
-from hashtide.__main__ import main
+import glob
+
+import pytest
+from pyspark.sql import functions as F
+
+from hashtide.__main__ import FEED_JOBS, main
 from hashtide.plans.catalog import REPORTS
+from hashtide.streaming import jobs
 
 
 def test_list_prints_every_report(capsys):
@@ -32,3 +38,29 @@ def test_stream_follows_a_feed_and_resumes(spark, tmp_path):
     rejects = spark.read.parquet(f"{out}/quarantine")
     assert sorted(texts) == ["first #post", "second #post"]
     assert [r.value for r in rejects.collect()] == ["not json", "not json"]
+
+
+@pytest.mark.parametrize("job", sorted(FEED_JOBS))
+def test_every_feed_job_runs_and_resumes(spark, tmp_path, job):
+    feed, out = tmp_path / "feed", tmp_path / "out"
+    command = ["stream", job, str(feed), str(out), "--checkpoint", str(tmp_path / "checkpoint"), "--available-now"]
+    # Made-up feed records of three minutes each, so that the first windows close.
+    for hour in ("09", "10"):
+        for minute in ("00", "02", "04"):
+            folder = feed / f"20260406T{hour}{minute}"
+            folder.mkdir(parents=True)
+            (folder / "posts.json").write_text('{"id":1,"text":"a #post","lang":"en"}\n' * 2)
+        main(command)
+    assert spark.read.parquet(f"{out}/lines").select("line_id").distinct().count() == 12
+    result = f"{out}/result"
+    if job == "ingest":
+        assert spark.read.text(result).count() == 12
+    elif job == "current_posts":
+        assert [r.deliveries for r in jobs.current_posts(spark, result).collect()] == [12]
+    elif job.endswith("_totals"):
+        key = "hashtag" if "hashtag" in job else "word"
+        assert {r.total for r in jobs.latest_totals(spark, result, key).collect()} == {12}
+    else:
+        ends = "batch_end" if job == "batch_top_words" else "window_end"
+        reported = spark.read.option("pathGlobFilter", "*.parquet").parquet(*glob.glob(f"{result}/batch_id=*"))
+        assert reported.select(F.hour(ends)).distinct().count() == 2

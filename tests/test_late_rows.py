@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hashtide.sources.schemas import TABLE_SCHEMAS
 from hashtide.streaming import jobs, sinks
 from hashtide.streaming.late import read_late_counts
-from hashtide.streaming.sources import read_feed_stream, read_table_stream, split_partitions
+from hashtide.streaming.sources import read_table_stream, split_partitions
 
 START = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc)
 FILES = 5
@@ -59,14 +59,3 @@ def test_what_comes_too_late_is_reported(spark, messages, tmp_path):
             break
         time.sleep(0.2)
     assert late == lost
-
-
-def test_raw_feed_files_as_a_stream(spark, tmp_path):
-    (tmp_path / "feed").mkdir()
-    (tmp_path / "feed" / "a.json").write_text('{"text":"one"}\n\n{"text":"two"}\n')
-    stream = read_feed_stream(spark, str(tmp_path / "feed"))
-    assert stream.schema.fieldNames() == TABLE_SCHEMAS["feed_lines"].fieldNames()
-    query = jobs.start_quarantine(stream, str(tmp_path / "rejects"), str(tmp_path / "checkpoint"), {"availableNow": True})
-    query.awaitTermination()
-    rejects = sinks.read_batches(spark, str(tmp_path / "rejects")).collect()
-    assert [(r.value, r.reason) for r in rejects] == [("", "malformed_json")]
