@@ -174,3 +174,15 @@ def reject_summary(lines: DataFrame, minutes_col: str = "landed_at") -> DataFram
     c = classify(lines)
     counts = [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (ACCEPTED,) + REASONS]
     return c.groupBy(bucket_start(minutes_col, 60).alias("minute_start")).agg(*counts)
+
+
+def posts_by_name(lines: DataFrame, name_pattern: str) -> DataFrame:
+    """``account, text`` of accepted lines whose author's screen name matches the pattern as a
+    whole; names in lower case."""
+    c = classify(lines).filter(F.col("status") == ACCEPTED)
+    name = _vget(F.col("_doc"), "$.user.screen_name")
+    named = c.select(
+        F.when(_json_type(name) == "STRING", _vget(F.col("_doc"), "$.user.screen_name", "string")).alias("account"),
+        _vget(F.col("_doc"), "$.text", "string").alias("text"),
+    )
+    return named.filter(F.col("account").rlike(rf"\A(?:{name_pattern})\z")).withColumn("account", F.lower("account"))

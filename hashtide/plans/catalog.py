@@ -65,6 +65,7 @@ REPORTS: dict[str, Report] = {
     "filter_trending_hashtags": post_reports.filter_trending_hashtags,
     "posts_to_text_lines": post_reports.posts_to_text_lines,
     "author_activity": post_reports.author_activity,
+    "related_hashtags": post_reports.related_hashtags,
     "redelivery_counts": post_reports.redelivery_counts,
     "trending_hashtags_unique_posts": post_reports.trending_hashtags_unique_posts,
     # topic messages
@@ -82,7 +83,9 @@ REPORTS: dict[str, Report] = {
     "rejected_records": feed_jobs.rejected_records,
     "feed_reject_summary": feed_jobs.feed_reject_summary,
     "parse_feed_posts": feed_jobs.parse_feed_posts,
+    "mention_influence": feed_jobs.mention_influence,
     "current_posts": continuous.current_posts,
+    "stream_row_audit": continuous.stream_row_audit,
     "ingest_feed_lines": continuous.ingest_feed_lines,
     "publish_feed_messages": continuous.publish_feed_messages,
     "feed_to_trending_hashtags": continuous.feed_to_trending_hashtags,

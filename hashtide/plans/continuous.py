@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hashtide.operators.messages import POSTS_TOPIC
 from hashtide.session import work_dir
-from hashtide.streaming import jobs, sinks
-from hashtide.streaming.sources import read_landed_stream
+from hashtide.sources.tables import table_path
+from hashtide.streaming import audit, jobs, sinks
+from hashtide.streaming.sources import read_landed_stream, split_partitions
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -44,6 +47,7 @@ CURRENT_POSTS = (
     "post_id bigint, created_at timestamp, author_id bigint, lang string, text string, lon double, lat double, "
     "first_landed_at timestamp, last_landed_at timestamp, deliveries bigint"
 )
+ROW_AUDIT = "source string, bucket_start timestamp, rows_read bigint, rows_unusable bigint, rows_late bigint, rows_used bigint"
 MESSAGES = "line_id bigint, msg_key binary, msg_value binary"
 
 
@@ -87,10 +91,17 @@ def hashtag_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return _reported(spark, out, HASHTAG_REPORT)
 
 
+def _topic_partitions(spark: SparkSession, table_dir: str) -> list[DataFrame]:
+    """The landed messages of the posts topic, one stream per partition that has any."""
+    landed = spark.read.parquet(table_path(table_dir, "kafka_messages")).where(F.col("topic") == POSTS_TOPIC)
+    parts = sorted(row.part_no for row in landed.select("part_no").distinct().collect())
+    return split_partitions(read_landed_stream(spark, table_dir, "kafka_messages"), parts or [0])
+
+
 def batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top-10 words of every 2 s batch of the posts topic, from the earliest offset (stream)."""
     out, ckpt = _folders(spark, "batch_top_words")
-    messages = read_landed_stream(spark, table_dir, "kafka_messages")
+    messages = _topic_partitions(spark, table_dir)
     with jobs.replay(spark):
         query = jobs.start_batch_top_words(messages, out, ckpt, trigger=AVAILABLE_NOW)
     _await(query)
@@ -102,7 +113,7 @@ def batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
 def kafka_trending_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sliding 30 s, every 10 s, top-10 words of the posts topic (stream)."""
     out, ckpt = _folders(spark, "kafka_trending_words")
-    messages = read_landed_stream(spark, table_dir, "kafka_messages")
+    messages = _topic_partitions(spark, table_dir)
     with jobs.replay(spark):
         query = jobs.start_topic_trending(messages, out, ckpt, trigger=AVAILABLE_NOW)
     _await(query)
@@ -222,3 +233,16 @@ def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
         return jobs.current_posts(spark, out)
     except AnalysisException:
         return spark.createDataFrame([], CURRENT_POSTS)
+
+
+def stream_row_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per source and ten minutes, the rows that streams read: used, unusable or late (stream)."""
+    out, ckpt = _folders(spark, "stream_row_audit")
+    sources = [read_landed_stream(spark, table_dir, name) for name in ("socket_lines", "kafka_messages", "feed_lines", "posts")]
+    with jobs.replay(spark):
+        query = audit.start_row_audit(*sources, out, ckpt, trigger=AVAILABLE_NOW)
+    _await(query)
+    try:
+        return audit.read_row_audit(spark, out)
+    except AnalysisException:
+        return spark.createDataFrame([], ROW_AUDIT)

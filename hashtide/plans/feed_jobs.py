@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashtide.functions.text import is_ascii
-from hashtide.operators import feed, ranking, tokens, windows
+from hashtide.operators import feed, influence, ranking, tokens, windows
 from hashtide.session import materialize
 from hashtide.sources import tables
 
@@ -81,3 +81,14 @@ def feed_to_batch_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
 def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per feed post, its latest delivery, without posts withdrawn by delete notices."""
     return feed.not_withdrawn(feed.post_states(feed.post_changes(tables.feed_lines(spark, table_dir))))
+
+
+def mention_influence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score of every account by who mentions it in feed posts."""
+    posts = feed.posts_by_name(tables.feed_lines(spark, table_dir), influence.NAME)
+    # Authors who mention nobody stay as rows without a name.
+    named = posts.select("account", F.explode_outer(influence.mentioned_names(F.col("text"))).alias("mentioned")).distinct()
+    named = materialize(named)
+    mentions = named.where("mentioned <> account")
+    accounts = named.select("account").union(mentions.select("mentioned")).distinct()
+    return influence.influence(mentions, accounts)

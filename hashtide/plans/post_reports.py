@@ -330,3 +330,24 @@ def author_activity(spark: SparkSession, table_dir: str) -> DataFrame:
         (F.col("post_rows") / F.col("all_rows")).alias("share"),
         (F.col("most_rows") / F.col("all_rows")).alias("busiest_share"),
     )
+
+
+def related_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every hashtag, the ten hashtags that most often share a post with it."""
+    posts = tables.posts(spark, table_dir).select("post_id", "text")
+    tags = F.array_sort(F.array_distinct(F.filter(post_token_array("text"), lambda token: is_hashtag(token))))
+    tagged = posts.select("post_id", tags.alias("tags")).where(F.size("tags") > 0)
+    # Deliveries of a post repeat its text, so the sets of one post are few.
+    per_post = materialize(tagged.groupBy("post_id").agg(F.collect_set("tags").alias("texts")))
+    held = per_post.select(F.explode(F.array_distinct(F.flatten("texts"))).alias("hashtag"))
+    totals = held.groupBy("hashtag").agg(F.count("*").alias("posts"))
+    # Each pair once, in order. A common hashtag's pairs are counted within tasks before they meet.
+    later = lambda tags: F.transform(tags, lambda tag, i: F.transform(F.slice(tags, i + 2, F.size(tags)), lambda other: F.struct(tag.alias("one"), other.alias("two"))))
+    pairs = per_post.select(F.explode(F.array_distinct(F.flatten(F.transform("texts", lambda tags: F.flatten(later(tags)))))).alias("pair"))
+    shared = pairs.groupBy("pair.one", "pair.two").agg(F.count("*").alias("shared_posts"))
+    both = F.explode(F.array(F.struct(F.col("one").alias("hashtag"), F.col("two").alias("related")), F.struct(F.col("two").alias("hashtag"), F.col("one").alias("related"))))
+    related = shared.select(both.alias("pair"), "shared_posts").select("pair.*", "shared_posts")
+    top = ranking.top_k_per_group(related, ["hashtag"], "shared_posts", "related")
+    return top.join(totals, "hashtag").select(
+        "hashtag", "related", "shared_posts", (F.col("shared_posts") / F.col("posts")).alias("share"), F.col("rank").cast("bigint").alias("rank")
+    )

@@ -406,7 +406,7 @@ def start_fm_running(
 
 
 def start_batch_top_words(
-    messages: DataFrame | list[DataFrame],
+    messages: list[DataFrame],
     out_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
@@ -417,7 +417,7 @@ def start_batch_top_words(
 ) -> StreamingQuery:
     """Top-k words of each 2 s batch of topic messages, each batch reported once.
 
-    Give one stream per topic partition where partitions may lag (see :func:`_message_tokens`).
+    ``messages`` are the streams of the topic's partitions (see :func:`_message_tokens`).
     """
     toks = _message_tokens(messages, watermark_delay)
     return start_ranked_windows(toks, "msg_ts", "token", "word", "word_count", out_dir, checkpoint, seconds, seconds, k,
@@ -425,7 +425,7 @@ def start_batch_top_words(
 
 
 def start_topic_trending(
-    messages: DataFrame | list[DataFrame],
+    messages: list[DataFrame],
     out_dir: str,
     checkpoint: str,
     k: int = ranking.TOP_K,
@@ -440,17 +440,18 @@ def start_topic_trending(
                                 trigger=trigger, name=name)
 
 
-def _message_tokens(messages: DataFrame | list[DataFrame], watermark_delay: str) -> DataFrame:
-    """Words of one stream of messages, or of several with a watermark each.
+def _message_tokens(messages: list[DataFrame], watermark_delay: str) -> DataFrame:
+    """Words of a topic, given as one stream per partition with a watermark each.
 
-    Windows close by the slowest of the watermarks, so with a stream per topic partition no
-    message is late because its partition is behind. A partition that never had a message
-    keeps all windows open: leave it out until it is used.
+    Windows close by the slowest of the watermarks, so no message is late because its partition is
+    behind. One stream over several partitions would lose those messages, so it is refused. A
+    partition that never had a message keeps all windows open: leave it out until it is used.
     """
     from hashtide.operators.messages import message_text
 
-    streams = [messages] if isinstance(messages, DataFrame) else messages
-    timed = reduce(DataFrame.unionByName, [stream.withWatermark("msg_ts", watermark_delay) for stream in streams])
+    if isinstance(messages, DataFrame):
+        raise TypeError("give one stream per topic partition, so that windows wait for the slowest")
+    timed = reduce(DataFrame.unionByName, [stream.withWatermark("msg_ts", watermark_delay) for stream in messages])
     return tokens.tokenize(message_text(timed), "text", keep=["msg_ts"])
 
 

@@ -64,9 +64,9 @@ def read_kafka_partitions(
     return [kafka_columns(reader.option("assign", json.dumps({topic: [part]})).load()) for part in partitions]
 
 
-def split_partitions(messages: DataFrame, partitions: list[int]) -> list[DataFrame]:
+def split_partitions(messages: DataFrame, partitions: list[int], topic: str = POSTS_TOPIC) -> list[DataFrame]:
     """Landed messages as one stream per topic partition, like :func:`read_kafka_partitions`."""
-    return [messages.where(F.col("part_no") == part) for part in partitions]
+    return [messages.where((F.col("topic") == topic) & (F.col("part_no") == part)) for part in partitions]
 
 
 def kafka_columns(raw: DataFrame) -> DataFrame:

@@ -49,8 +49,14 @@ def test_a_stream_per_partition_loses_nothing(spark, messages, tmp_path):
     assert read_late_counts(spark, out).count() == 0
 
 
+def test_one_stream_over_all_partitions_is_refused(spark, messages, tmp_path):
+    with pytest.raises(TypeError, match="per topic partition"):
+        counted(spark, messages, tmp_path)
+
+
 def test_what_comes_too_late_is_reported(spark, messages, tmp_path):
-    totals, out = counted(spark, messages, tmp_path)
+    # As if both senders wrote to one partition, out of order.
+    totals, out = counted(spark, [messages], tmp_path)
     lost = FILES - totals["slow"] // 5
     assert totals["fast"] == FILES and lost > 0
     for _ in range(50):

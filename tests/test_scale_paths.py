@@ -46,7 +46,7 @@ def test_materialize_cuts_lineage(spark, sf0001, capsys):
     capsys.readouterr()
     kept.explain()
     plan = capsys.readouterr().out
-    assert "Aggregate" not in plan and "/intermediate-" in plan
+    assert "Aggregate" not in plan and all("/intermediate-" in name for name in kept.inputFiles())
     assert kept.agg(F.sum("count")).first()[0] == tables.socket_lines(spark, sf0001).count()
 
 

@@ -12,7 +12,7 @@ from compare import assert_same_rows
 from hashtide.plans import feed_jobs, post_reports, socket_reports, topic_reports
 from hashtide.sources import tables
 from hashtide.streaming import jobs, sinks
-from hashtide.streaming.sources import read_table_stream
+from hashtide.streaming.sources import read_table_stream, split_partitions
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -113,7 +113,8 @@ def test_batch_top_words_stream_equals_batch(spark, sf001, scratch):
     src = f"{scratch}/msgs"
     land(sf001, "kafka_messages", "msg_ts", 4, src)
     stream = read_table_stream(spark, src, "kafka_messages", max_files_per_trigger=1)
-    run(jobs.start_batch_top_words(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=AVAILABLE_NOW))
+    parts = [r.part_no for r in spark.read.parquet(src).select("part_no").distinct().collect()]
+    run(jobs.start_batch_top_words(split_partitions(stream, parts), f"{scratch}/out", f"{scratch}/ckpt", trigger=AVAILABLE_NOW))
     streamed = sinks.read_batches(spark, f"{scratch}/out")
     expected, _ = closed_prefix(topic_reports.batch_top_words(spark, sf001), streamed, "batch_end")
     assert_same_rows(streamed.drop("batch_id"), expected.toPandas())
