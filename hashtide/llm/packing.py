@@ -2,9 +2,11 @@
 
 Texts become token ids with an end mark. A document longer than a sequence is cut into whole
 sequences, of which only the first piece may be shorter. All shorter pieces are then packed by
-bin completion: the largest piece left opens a sequence, all fillings of the rest that no other
-filling dominates are enumerated, and the search goes back over these choices as long as the
-space they waste leaves a chance to beat the best packing so far, which starts as a best fit.
+bin completion: the largest piece left opens a sequence, and the fillings of the rest that no other
+filling dominates are enumerated, those that waste least first. The first packing found is a best
+fit. The search then goes back over its choices as long as the space they waste leaves a chance to
+beat the best packing so far. It ends when a packing needs no more sequences than the tokens do, or
+after ``SEARCH_STEPS`` choices, as the number of packings has no practical bound.
 
 Only the number of pieces of each length matters for that, and there are at most as many lengths
 as a sequence has tokens. So one histogram is packed whatever the size of the corpus, a filling is
@@ -18,11 +20,11 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +39,13 @@ from hashtide.session import materialize
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-# Words whose ids a task keeps; beyond that it starts anew.
-CACHED_WORDS = 150_000
+# Words whose ids a task keeps; beyond that it drops the half that it used least.
+CACHED_WORDS = 1_500_000
 # Words that are encoded as one text, and how byte-level tokenizers write a space.
 JOINED_WORDS = 1000
 BYTE_SPACE = "\u0120"
-# Choices tried before the best packing so far is taken, and fillings tried at each.
-SEARCH_STEPS = 20_000
-FILLINGS = 12
+# Choices tried before the best packing so far is taken.
+SEARCH_STEPS = 5_000
 
 Filling = tuple[int, ...]
 
@@ -62,11 +63,17 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.after_space = np.array([token[0] == BYTE_SPACE for token in tokens])
-        self.clear()
-
-    def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.uses = np.zeros(0, np.int64)
+
+    def _drop_rare(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
+        words, sizes = list(self.known), np.diff(self.starts)
+        self.known = {words[old]: new for new, old in enumerate(kept.tolist())}
+        self.ids = self.ids[np.repeat(np.isin(np.arange(len(sizes)), kept), sizes)]
+        self.starts = np.concatenate([[0], np.cumsum(sizes[kept])])
+        self.uses = self.uses[kept] // 2
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         new = {w: w[:1] == " " and not w[1:2].isspace() and len(w) > 1 for w in words if w not in self.known}
@@ -81,11 +88,12 @@ class WordEncoder:
             self.known.update(zip([*spaced, *other], range(len(self.known), len(self.known) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + ends, len(self.ids) + more])
             self.ids = np.concatenate([self.ids, joined, *ids[len(texts) :]])
+            self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
         return np.array([self.known[w] for w in words], np.int64)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
-            self.clear()
+            self._drop_rare()
         lists = pc.split_pattern(texts, " ")
         offsets = lists.offsets.to_numpy().astype(np.int64)
         offsets -= offsets[0]
@@ -97,6 +105,7 @@ class WordEncoder:
         unsafe = np.array([not w or w[0].isspace() for w in distinct])[encoded.indices.to_numpy()]
         unsafe[offsets[:-1]] = False
         unsafe = np.logical_or.reduceat(unsafe, offsets[:-1])
+        self.uses += np.bincount(numbers, minlength=len(self.uses))
         starts, sizes = self.starts[numbers], np.diff(self.starts)[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         flat = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -156,33 +165,47 @@ def _holds(larger: Filling, smaller: Filling) -> bool:
     return False
 
 
-def fillings(counts: dict[int, int], sizes: list[int], space: int) -> list[Filling]:
-    """Undominated ways to fill ``space`` with pieces that are left, the fullest first.
+def fillings(counts: dict[int, int], space: int) -> Iterator[Filling]:
+    """The undominated ways to fill ``space`` with pieces that are left, the fullest first.
 
-    ``sizes`` are the lengths left in falling order, ``counts`` how often each is there. The first
-    way tried is the best fit: each time the largest piece that still goes in.
+    ``counts`` says how many pieces of each length there are. Which totals the shorter pieces can
+    reach is known beforehand, so every step leads to a filling. A filling is dominated when a
+    piece that is left still goes in, or when its pieces fit into the places of one given before
+    (which is only checked for few pieces, as it takes long for many).
     """
-    found: list[Filling] = []
-
-    def extend(chosen: Filling, index: int, room: int) -> None:
-        index = max(index, bisect_left(sizes, -room, key=lambda size: -size))
-        if index == len(sizes):
-            found.append(chosen)
-            return
-        size = sizes[index]
-        most = min(counts[size], room // size)
-        for copies in (most, most - 1):
-            if len(found) < 4 * FILLINGS:
-                extend(chosen + (size,) * copies, index + 1, room - copies * size)
-
-    extend((), 0, space)
-    found.sort(key=lambda filling: (-sum(filling), len(filling)))
-    best: list[Filling] = []
-    for filling in found:
-        small = len(filling) <= 5
-        if len(best) < FILLINGS and not any(small and len(other) <= 5 and _holds(other, filling) for other in best):
-            best.append(filling)
-    return best
+    sizes = sorted((size for size, count in counts.items() if count and size <= space), reverse=True)
+    mask = (2 << space) - 1
+    reached = [1]  # bit t: the pieces from here on can total t
+    for size in reversed(sizes):
+        totals, copies, most = reached[-1], 1, min(counts[size], space // size)
+        while most:
+            more = min(copies, most)
+            totals |= totals << more * size & mask
+            most, copies = most - more, copies + more
+        reached.append(totals)
+    reached.reverse()
+
+    def of_total(total: int, index: int) -> Iterator[Filling]:
+        if not total:
+            yield ()
+        while total and reached[index] >> total & 1:
+            size, index = sizes[index], index + 1
+            for copies in range(min(counts[size], total // size), 0, -1):
+                if reached[index] >> total - copies * size & 1:
+                    for rest in of_total(total - copies * size, index):
+                        yield (size,) * copies + rest
+
+    given: list[Filling] = []
+    for total in range(space, -1, -1):
+        for filling in of_total(total, 0) if reached[0] >> total & 1 else ():
+            waste = space - total
+            if any(size <= waste and counts[size] > filling.count(size) for size in reversed(sizes)):
+                continue
+            if len(filling) <= 5:
+                if any(_holds(other, filling) for other in given):
+                    continue
+                given.append(filling)
+            yield filling
 
 
 def complete_bins(histogram: dict[int, int], length: int) -> list[tuple[Filling, int]]:
@@ -193,7 +216,7 @@ def complete_bins(histogram: dict[int, int], length: int) -> list[tuple[Filling,
     best: list[tuple[Filling, int]] = []
     best_bins: float = float("inf")
     path: list[tuple[Filling, int]] = []
-    untried: list[list[Filling]] = []  # for each choice of the path, the fillings left
+    untried: list[Iterator[Filling]] = []  # for each choice of the path, the fillings left
     bins = waste = 0
 
     def use(filling: Filling, times: int) -> None:
@@ -209,21 +232,20 @@ def complete_bins(histogram: dict[int, int], length: int) -> list[tuple[Filling,
         # A better packing has a sequence less, and so this much space to waste.
         if counts and waste <= (best_bins - 1) * length - total:
             top = max(counts)
-            left = counts | {top: counts[top] - 1}
-            rest = fillings(left, sorted((size for size in left if left[size]), reverse=True), length - top)
-            untried.append([(top, *filling) for filling in reversed(rest)])
+            untried.append(map(partial(add, (top,)), fillings(counts | {top: counts[top] - 1}, length - top)))
         else:
             if not counts and bins < best_bins:
                 best, best_bins = list(path), bins
-            if best_bins == least or step > SEARCH_STEPS:
+            if best_bins == least or not path:
+                return best
+            use(path[-1][0], -path.pop()[1])
+        while (filling := next(untried[-1], None)) is None:
+            untried.pop()
+            if not path:
                 return best
             use(path[-1][0], -path.pop()[1])
-            while not untried[-1]:
-                untried.pop()
-                if not path:
-                    return best
-                use(path[-1][0], -path.pop()[1])
-        filling = untried[-1].pop()
+        if best and step > SEARCH_STEPS:
+            return best
         times = min(counts[size] // filling.count(size) for size in set(filling))
         use(filling, times)
         path.append((filling, times))
