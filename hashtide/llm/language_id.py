@@ -20,6 +20,7 @@ labelled each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,6 +41,8 @@ LEXICON_EACH = 1000
 GROUPS = (2, 3, 4)
 RUN_WORDS = (4, 40)
 SEQUENCE = 64
+# Longer texts are labelled part by part.
+PART_CHARACTERS = 1 << 20
 NOT_LETTERS = r"[^\pL\pM]+"
 # The first and last word of a run, which may be cut, unless the run is one word.
 CUT_WORDS = r"^[\pL\pM]+(?=[^\pL\pM])|(?<=[^\pL\pM])[\pL\pM]+$"
@@ -53,15 +56,27 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     numbers, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets -= offsets[0]
-    if "" in distinct:  # the only word of a text without letters
-        blank = distinct.index("")
-        full = numbers != blank
+    # Empty strings, and marks without a letter as emoji have them, are no words.
+    real = pc.match_substring_regex(encoded.dictionary, r"\pL").to_numpy(zero_copy_only=False)
+    if not real.all():
+        full = real[numbers]
         offsets = np.concatenate([[0], np.cumsum(full)])[offsets]
-        numbers = numbers[full] - (numbers[full] > blank)
-        del distinct[blank]
+        numbers = (np.cumsum(real) - 1)[numbers[full]]
+        distinct = [word for word, is_real in zip(distinct, real) if is_real]
     return numbers, distinct, offsets
 
 
+def parts_of(text: str) -> Iterator[str]:
+    """A text in parts of about ``PART_CHARACTERS``, cut between words."""
+    start = 0
+    while start < len(text):
+        stop = start + PART_CHARACTERS
+        while stop < len(text) and unicodedata.category(text[stop])[0] in "LM":
+            stop += 1
+        yield text[start:stop]
+        start = stop
+
+
 def letter_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Feature rows of all letter groups of the words, and where each word's groups begin.
 
@@ -95,13 +110,31 @@ def _scaled(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
+def carried(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """What the words of one text do to any distribution before or behind them, as a matrix."""
+    through, move = np.eye(emissions.shape[1]), np.exp(transitions)
+    segments = -(-len(emissions) // SEQUENCE)
+    weights = np.exp(emissions - emissions.max(axis=1, keepdims=True))
+    each = np.broadcast_to(through, (segments, *through.shape))
+    for step in range(SEQUENCE):
+        here = weights[step::SEQUENCE]
+        moved = (each[: len(here)].reshape(-1, len(move)) @ move).reshape(-1, *through.shape) * here[:, None]
+        each = np.concatenate([moved / moved.sum(axis=(1, 2), keepdims=True), each[len(here) :]])
+    for matrix in each:
+        through = through @ matrix
+        through /= through.sum()
+    return through
+
+
 def marginals(
-    emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, moves: np.ndarray | None = None
+    emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, moves: np.ndarray | None = None,
+    ends: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Probability of each label for each word, by the forward-backward algorithm.
 
     The expected number of moves from each label to each between neighbouring words is added to
-    ``moves``, if given.
+    ``moves``, if given. ``ends`` are the messages from before and behind the text, if it is a part
+    of a longer one.
 
     Texts are cut into segments of equal length. What a segment does to any distribution before
     or behind it is a small matrix, found for all segments at once; these carry the messages from
@@ -127,6 +160,8 @@ def marginals(
         through = np.where(used[:, step, None, None], moved, through)
     before = np.full((first[-1], labels), 1 / labels)
     behind = np.full((first[-1], labels), 1 / labels)
+    if ends:
+        before[0], behind[-1] = ends
     longest = int(segments.max())
     for step in range(1, longest):
         now = first[:-1][segments > step] + step
@@ -168,18 +203,51 @@ class LanguageModel:
         return sums + self.weights[[get(w, none) for w in words]]
 
     def label(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Probabilities of each word, offsets of the texts, and each text's label and score
-        (label -1 for texts without words)."""
+        """Label of each word, offsets of the texts, and each text's label and score (label -1 for
+        texts without words)."""
         if not self.languages:
-            return np.zeros((0, 0)), np.zeros(len(texts) + 1, np.int64), np.full(len(texts), -1), np.zeros(len(texts))
-        numbers, distinct, offsets = words_of(texts)
-        words = marginals(self.emissions(distinct)[numbers], self.transitions, offsets)
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(words, axis=0)])
+            return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64), np.full(len(texts), -1), np.zeros(len(texts))
+        if len(texts) == 1 and len(text := texts[0].as_py()) > PART_CHARACTERS:
+            words, sums = self._label_parts(text)
+            offsets, sums = np.array([0, len(words)]), sums[None]
+        else:
+            numbers, distinct, offsets = words_of(texts)
+            chances = marginals(self.emissions(distinct)[numbers], self.transitions, offsets)
+            words = chances.argmax(axis=1)
+            until = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(chances, axis=0)])[offsets]
+            sums = until[1:] - until[:-1]
         count = np.diff(offsets)
-        shares = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(count, 1)[:, None]
+        shares = sums / np.maximum(count, 1)[:, None]
         best = shares.argmax(axis=1)
         return words, offsets, np.where(count > 0, best, -1), np.clip(np.where(count > 0, shares.max(axis=1), 0), 0, 1)
 
+    def _label_parts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Label of each word and sums of all chances, with one part of the text held at a time.
+
+        Parts are labelled from their last to their first; what comes before each is known from a
+        first pass.
+        """
+        parts = list(parts_of(text))
+
+        def emissions(part: str) -> np.ndarray:
+            numbers, distinct, _ = words_of(pa.array([part]))
+            return self.emissions(distinct)[numbers]
+
+        even = np.full(len(self.languages), 1 / len(self.languages))
+        matrices, before = [], [even]
+        for part in parts:
+            found = emissions(part)
+            matrices.append(carried(found, self.transitions) if len(found) else np.eye(len(even)))
+            before.append(_scaled(before[-1] @ matrices[-1]))
+        words, sums, behind = [], np.zeros(len(even)), even
+        for part, matrix, entry in zip(reversed(parts), reversed(matrices), reversed(before[:-1])):
+            found = emissions(part)
+            chances = marginals(found, self.transitions, np.array([0, len(found)]), ends=(entry, behind))
+            words.append(chances.argmax(axis=1).astype(np.int32))
+            sums += chances.sum(axis=0)
+            behind = _scaled(matrix @ behind)
+        return np.concatenate(words[::-1]), sums
+
 
 def fit(texts: list[str], languages: list[str], rounds: int = 15, rate: float = 0.3) -> LanguageModel:
     """Fit the field to texts in known languages by gradient steps over all of them at once."""
@@ -276,8 +344,7 @@ def identify_languages(
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch, texts in text_slices(batches, "read text"):
-            words, offsets, best, score = shared.value.label(texts)
-            label = words.argmax(axis=1) if words.size else np.zeros(0, np.int64)
+            label, offsets, best, score = shared.value.label(texts)
             heads = np.ones(len(label), bool)
             heads[1:] = label[1:] != label[:-1]
             heads[offsets[:-1][np.diff(offsets) > 0]] = len(label) > 0
