@@ -40,6 +40,7 @@ from hashtide.llm.components import connected_components, roots
 from hashtide.session import materialize
 
 SHINGLE_WORDS = 5
+WORD = r"[^\x20\x09-\x0D]"
 BAND_ROWS = 5
 BANDS = 32
 SKETCH = BAND_ROWS * BANDS
@@ -285,12 +286,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents without those that a group keeps under a smaller id. Of rows that repeat an
-    id one stays; rows without an id all stay."""
-    groups = near_duplicate_groups(documents, percent, id_column, text_column).select(F.col(f"`{id_column}`").alias("kept id"), "kept")
-    dropped = groups.where("not kept").select("kept id").distinct()
-    left = documents.join(dropped, documents[f"`{id_column}`"] == dropped["kept id"], "left_anti")
-    repeated = groups.where("`kept id` is not null").groupBy("kept id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    return left.where(f"`{id_column}` is not null").dropDuplicates([id_column]).union(left.where(f"`{id_column}` is null"))
+    """The documents without those that a group keeps under a smaller id. Where ids are missing or
+    repeated, rows are told apart by their ids and texts together."""
+    name = documents[f"`{id_column}`"]
+    if documents.groupBy(name).count().where((F.col("count") > 1) | F.col(f"`{id_column}`").isNull()).isEmpty():
+        return _without_copies(documents, percent, id_column, text_column)
+    text = documents[f"`{text_column}`"]
+    told_apart = F.md5(F.to_json(F.struct(name.alias("id"), text.alias("text"))))
+    rows = _without_copies(documents.withColumn("row id", told_apart), percent, "row id", text_column)
+    # Of equal rows one stays, unless there is no word in them.
+    worded = F.coalesce(F.col(f"`{text_column}`").rlike(WORD), F.lit(False))
+    return rows.where(worded).dropDuplicates(["row id"]).union(rows.where(~worded)).drop("row id")
+
+
+def _without_copies(documents: DataFrame, percent: int, id_column: str, text_column: str) -> DataFrame:
+    groups = near_duplicate_groups(documents, percent, id_column, text_column)
+    dropped = groups.where("not kept").select(F.col(f"`{id_column}`").alias("dropped id"))
+    return documents.join(dropped, documents[f"`{id_column}`"] == dropped["dropped id"], "left_anti")

@@ -104,10 +104,14 @@ def test_sketches_estimate_similarity_and_are_always_full():
 def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text, "x"), (1, text, None), (1, text, None), (None, text, "n"), (2, None, "y"), (5, "", "z")]
+    # Other texts under an id that is taken, and without one.
+    rows += [(1, text.replace("w", "v"), "v"), (None, text.replace("w", "u"), "u"), (5, "", "z")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     left = nd.drop_near_duplicates(documents)
     assert left.columns == documents.columns
-    assert sorted((r.doc_id or 0, r.kept or "") for r in left.collect()) == [(0, "n"), (1, ""), (2, "y"), (5, "z")]
+    found = left.collect()
+    assert sum(r.text == text for r in found) == 1
+    assert sorted((r.doc_id or 0, r.kept) for r in found if r.text != text) == [(0, "u"), (1, "v"), (2, "y"), (5, "z"), (5, "z")]
 
 
 def test_no_documents(spark):
