@@ -40,7 +40,7 @@ from hashtide.session import materialize
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Words whose ids a task keeps; beyond that it drops the half that it used least.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 # Words that are encoded as one text, and how byte-level tokenizers write a space.
 JOINED_WORDS = 1000
 BYTE_SPACE = "\u0120"
