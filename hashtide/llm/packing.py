@@ -63,6 +63,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.after_space = np.array([token[0] == BYTE_SPACE for token in tokens])
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
         self.uses = np.zeros(0, np.int64)
@@ -134,19 +137,23 @@ def tokenize_pieces(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, task = _encoder(tokenizer_path), defaultdict(int), TaskContext.get().partitionId()
-        for batch, texts in text_slices(batches, "packed text"):
-            owner, pieces = [], []
-            for row, ids in enumerate(encoder.encode(texts)):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                cuts = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
-                for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    owner.append(row)
-                    pieces.append((piece, start, end - start, ids[start:end].tobytes(), seen[end - start], task))
-                    seen[end - start] += 1
-            columns = [pa.array(c, t) for c, t in zip(zip(*pieces), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32()))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), *columns], names=[id_column, "piece", "start", "length", "ids", "number", "task"]
-            )
+        try:
+            for batch, texts in text_slices(batches, "packed text"):
+                owner, pieces = [], []
+                for row, ids in enumerate(encoder.encode(texts)):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    cuts = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
+                    for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                        owner.append(row)
+                        pieces.append((piece, start, end - start, ids[start:end].tobytes(), seen[end - start], task))
+                        seen[end - start] += 1
+                columns = [pa.array(c, t) for c, t in zip(zip(*pieces), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32()))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner)), *columns], names=[id_column, "piece", "start", "length", "ids", "number", "task"]
+                )
+        finally:
+            # Python processes outlive their tasks and must not hold the words meanwhile.
+            encoder.forget()
 
     key = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(tokenize, f"`{id_column}` {key}, piece int, start long, length long, ids binary, number long, task int")
