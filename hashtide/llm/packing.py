@@ -128,11 +128,15 @@ def _encoder(tokenizer_path: str) -> WordEncoder:
 
 def tokenize_pieces(
     documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", keep_words: bool = False,
 ) -> DataFrame:
     """One row per piece: the document's id, ``piece`` (from 0), ``start`` (tokens before it),
     ``length``, its ``ids`` (unsigned 32-bit, little-endian), and its ``number`` among the pieces
-    of that length in its ``task``."""
+    of that length in its ``task``.
+
+    With ``keep_words``, Python processes keep the words they know from task to task. That is
+    faster, but takes memory from whatever else the session runs later.
+    """
     rows = documents.select(documents[f"`{id_column}`"], documents[f"`{text_column}`"].alias("packed text"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +156,8 @@ def tokenize_pieces(
                     [batch.column(0).take(pa.array(owner)), *columns], names=[id_column, "piece", "start", "length", "ids", "number", "task"]
                 )
         finally:
-            # Python processes outlive their tasks and must not hold the words meanwhile.
-            encoder.forget()
+            if not keep_words:
+                encoder.forget()
 
     key = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(tokenize, f"`{id_column}` {key}, piece int, start long, length long, ids binary, number long, task int")

@@ -68,7 +68,7 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where every piece of every document stands in training sequences of 1,024 tokens."""
-    pieces = packing.tokenize_pieces(_table(spark, table_dir, "documents"), tokenizer_path())
+    pieces = packing.tokenize_pieces(_table(spark, table_dir, "documents"), tokenizer_path(), keep_words=True)
     summed = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.place_pieces(summed).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
